@@ -90,3 +90,61 @@ def check_availability(league: League) -> DataFrame:
     return a.join(offered, ["referee_id", "match_date"], "left").select(
         "assignment_id", "referee_id", "match_date", F.coalesce("available", F.lit(False)).alias("available")
     )
+
+
+# Reference SQL, run by the tests in DuckDB (default parameters).
+
+_PEOPLE_SQL = """people AS (
+    SELECT referee_id, arg_min(id, id) AS user_id, arg_min(name, id) AS name,
+           arg_min(surname, id) AS surname
+    FROM users WHERE referee_id IS NOT NULL GROUP BY referee_id)"""
+_ROLE_SQL = "CASE a.role WHEN 1 THEN 'crew_chief' WHEN 2 THEN 'umpire' END"
+
+ASSIGNMENT_HISTORY_SQL = f"""
+WITH {_PEOPLE_SQL}
+SELECT a.match_id, a.referee_id, p.name, p.surname, {_ROLE_SQL} AS role, a.assignment_status
+FROM match_assignments a JOIN people p USING (referee_id)
+"""
+
+PENDING_ASSIGNMENTS_SQL = f"""
+SELECT a.referee_id, a.match_id, m.match_start, m.match_end, m.level_of_match, {_ROLE_SQL} AS role
+FROM match_assignments a JOIN matches m ON m.id = a.match_id
+WHERE a.assignment_status = 'pending'
+"""
+
+REFEREE_SCHEDULE_SQL = f"""
+SELECT a.referee_id, a.match_id, m.match_start, m.match_end, m.level_of_match, {_ROLE_SQL} AS role
+FROM match_assignments a JOIN matches m ON m.id = a.match_id
+WHERE a.assignment_status = 'accepted'
+"""
+
+UPCOMING_ASSIGNMENTS_SQL = f"""
+WITH {_PEOPLE_SQL}
+SELECT p.user_id, a.match_id, m.match_start, {_ROLE_SQL} AS role, a.assignment_status
+FROM match_assignments a
+JOIN matches m ON m.id = a.match_id
+JOIN people p ON p.referee_id = a.referee_id
+WHERE m.match_start > TIMESTAMP '2026-06-15 12:00:00'
+"""
+
+DECLINED_ASSIGNMENTS_SQL = f"""
+WITH {_PEOPLE_SQL}
+SELECT a.referee_id, a.match_id, p.name, p.surname, m.match_start, {_ROLE_SQL} AS role
+FROM match_assignments a
+JOIN matches m ON m.id = a.match_id
+JOIN people p ON p.referee_id = a.referee_id
+WHERE a.assignment_status = 'declined'
+"""
+
+ASSIGNMENT_COUNTS_SQL = """
+SELECT r.referee_id,
+       (SELECT count(*) FROM match_assignments a WHERE a.referee_id = r.referee_id) AS assignments
+FROM (SELECT DISTINCT referee_id FROM users WHERE referee_id IS NOT NULL) r
+"""
+
+CHECK_AVAILABILITY_SQL = """
+SELECT a.id AS assignment_id, a.referee_id, CAST(m.match_start AS DATE) AS match_date,
+       EXISTS (SELECT 1 FROM availability v
+               WHERE v.referee_id = a.referee_id AND v.available_date = CAST(m.match_start AS DATE)) AS available
+FROM match_assignments a JOIN matches m ON m.id = a.match_id
+"""

@@ -155,3 +155,96 @@ def matches_next_week(league: League, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def teams_in_city(league: League, city: str) -> DataFrame:
     """Teams of a city compared without case and trailing spaces."""
     return league["teams"].where(folded("city") == folded(F.lit(city))).select("id", "name")
+
+
+# Reference SQL for the reports above, written independently of the Spark plans
+# and run by the tests in DuckDB over the same tables (default parameters).
+
+_REFEREE_PEOPLE_SQL = """people AS (
+    SELECT referee_id, arg_min(id, id) AS user_id, arg_min(name, id) AS name,
+           arg_min(surname, id) AS surname
+    FROM users WHERE referee_id IS NOT NULL GROUP BY referee_id)"""
+
+_ROLE_NAME_SQL = "CASE a.role WHEN 1 THEN 'crew_chief' WHEN 2 THEN 'umpire' END"
+
+UPCOMING_MATCHES_SQL = f"""
+WITH {_REFEREE_PEOPLE_SQL},
+crew AS (
+    SELECT a.match_id,
+           list(struct_pack(name := p.name, surname := p.surname, role := {_ROLE_NAME_SQL})
+                ORDER BY p.name NULLS FIRST, p.surname NULLS FIRST, {_ROLE_NAME_SQL} NULLS FIRST) AS crew
+    FROM match_assignments a JOIN people p USING (referee_id)
+    WHERE a.assignment_status = 'accepted'
+    GROUP BY a.match_id)
+SELECT m.id AS match_id, m.match_start, m.match_end, m.level_of_match, v.gym_name,
+       h.name AS home_team_name, w.name AS away_team_name, COALESCE(c.crew, []) AS crew
+FROM matches m
+JOIN venues v ON v.id = m.venue_id
+JOIN teams h ON h.id = m.home_team_id
+JOIN teams w ON w.id = m.away_team_id
+LEFT JOIN crew c ON c.match_id = m.id
+WHERE m.status = 'scheduled' AND m.match_start >= TIMESTAMP '2026-06-15 12:00:00'
+"""
+
+COMPLETED_MATCHES_SQL = """
+SELECT m.id AS match_id, m.match_start, m.match_end, m.level_of_match, v.gym_name,
+       h.name AS home_team_name, w.name AS away_team_name, m.home_team_points, m.away_team_points
+FROM matches m
+JOIN venues v ON v.id = m.venue_id
+JOIN teams h ON h.id = m.home_team_id
+JOIN teams w ON w.id = m.away_team_id
+WHERE m.status = 'completed'
+"""
+
+MATCH_DETAILS_SQL = f"""
+WITH {_REFEREE_PEOPLE_SQL},
+crew AS (
+    SELECT a.match_id,
+           list(struct_pack(referee_id := a.referee_id, name := p.name, surname := p.surname,
+                            role := {_ROLE_NAME_SQL}, assignment_status := a.assignment_status)
+                ORDER BY a.referee_id, p.name NULLS FIRST, p.surname NULLS FIRST,
+                         {_ROLE_NAME_SQL} NULLS FIRST, a.assignment_status NULLS FIRST) AS crew
+    FROM match_assignments a JOIN people p USING (referee_id)
+    GROUP BY a.match_id)
+SELECT m.id AS match_id, m.match_start, m.match_end, m.level_of_match, m.status, v.gym_name,
+       h.name AS home_team_name, w.name AS away_team_name, m.home_team_points, m.away_team_points,
+       COALESCE(c.crew, []) AS crew
+FROM matches m
+JOIN venues v ON v.id = m.venue_id
+JOIN teams h ON h.id = m.home_team_id
+JOIN teams w ON w.id = m.away_team_id
+LEFT JOIN crew c ON c.match_id = m.id
+"""
+
+UNSTAFFED_MATCHES_SQL = """
+SELECT m.id AS match_id, m.match_start, h.name AS home_team_name, w.name AS away_team_name
+FROM matches m
+JOIN teams h ON h.id = m.home_team_id
+JOIN teams w ON w.id = m.away_team_id
+WHERE NOT EXISTS (SELECT 1 FROM match_assignments a WHERE a.match_id = m.id)
+"""
+
+GAMES_PLAYED_SQL = """
+SELECT t.id AS team_id, t.name AS team_name, count(DISTINCT m.id) AS games
+FROM teams t JOIN matches m ON m.home_team_id = t.id OR m.away_team_id = t.id
+WHERE m.status = 'completed'
+GROUP BY t.id, t.name
+"""
+
+TOP_VENUES_SQL = """
+SELECT v.id AS venue_id, v.gym_name, count(*) AS match_count
+FROM matches m JOIN venues v ON v.id = m.venue_id
+GROUP BY v.id, v.gym_name
+ORDER BY match_count DESC, venue_id ASC
+LIMIT 1
+"""
+
+MATCHES_NEXT_WEEK_SQL = """
+SELECT * FROM matches
+WHERE status = 'scheduled'
+  AND match_start BETWEEN TIMESTAMP '2026-06-15 12:00:00' AND TIMESTAMP '2026-06-15 12:00:00' + INTERVAL 7 DAY
+"""
+
+TEAMS_IN_CITY_SQL = """
+SELECT id, name FROM teams WHERE lower(rtrim(city)) = lower(rtrim('Jeziorany Wielkie'))
+"""

@@ -191,3 +191,79 @@ def monthly_payout_report_totals(league: League, year: int, month: int) -> DataF
         F.coalesce("total", F.lit(0).cast(MONEY)).cast(MONEY).alias("total"),
         "is_total",
     )
+
+
+# Reference SQL, run by the tests in DuckDB.  The money reports use May 2026.
+
+APPLICABLE_WAGES_SQL = """
+SELECT a.id AS assignment_id,
+       (SELECT w.id FROM wages w
+        WHERE w.match_level = m.level_of_match AND w.role_in_match = a.role
+          AND w.valid_from <= CAST(m.match_start AS DATE)
+        ORDER BY w.valid_from DESC, w.id DESC LIMIT 1) AS wages_id,
+       (SELECT w.fee FROM wages w
+        WHERE w.match_level = m.level_of_match AND w.role_in_match = a.role
+          AND w.valid_from <= CAST(m.match_start AS DATE)
+        ORDER BY w.valid_from DESC, w.id DESC LIMIT 1) AS fee
+FROM match_assignments a JOIN matches m ON m.id = a.match_id
+"""
+
+PAYOUT_HISTORY_SQL = """
+SELECT a.referee_id, p.id AS payout_id, p.assignment_id, p.amount, p.status, p.bank_transaction_id, p.paid_at
+FROM payouts p JOIN match_assignments a ON a.id = p.assignment_id
+"""
+
+PENDING_PAYOUT_LINES_SQL = """
+WITH people AS (
+    SELECT referee_id, arg_min(name, id) AS name, arg_min(surname, id) AS surname
+    FROM users WHERE referee_id IS NOT NULL GROUP BY referee_id)
+SELECT p.id AS payout_id, a.referee_id, u.name, u.surname, p.amount, m.match_start
+FROM payouts p
+JOIN match_assignments a ON a.id = p.assignment_id
+JOIN matches m ON m.id = a.match_id
+JOIN people u ON u.referee_id = a.referee_id
+WHERE p.status = 'pending'
+"""
+
+MONTHLY_BUDGET_SQL = """
+SELECT CAST(COALESCE(sum(amount), 0) AS DECIMAL(20,2)) AS total
+FROM payouts
+WHERE status = 'paid' AND paid_at >= TIMESTAMP '2026-05-01 00:00:00' AND paid_at < TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+TOTAL_EARNINGS_SQL = """
+SELECT r.referee_id,
+       CAST(COALESCE((SELECT sum(p.amount) FROM payouts p JOIN match_assignments a ON a.id = p.assignment_id
+                      WHERE a.referee_id = r.referee_id AND p.status = 'paid'), 0) AS DECIMAL(20,2)) AS total
+FROM (SELECT DISTINCT referee_id FROM users WHERE referee_id IS NOT NULL) r
+"""
+
+PENDING_PAYOUT_TOTALS_SQL = """
+SELECT a.referee_id, CAST(sum(p.amount) AS DECIMAL(20,2)) AS total
+FROM payouts p JOIN match_assignments a ON a.id = p.assignment_id
+WHERE p.status = 'pending'
+GROUP BY a.referee_id
+"""
+
+MONTHLY_PAYOUT_REPORT_SQL = """
+SELECT a.referee_id, CAST(sum(p.amount) AS DECIMAL(20,2)) AS total
+FROM payouts p JOIN match_assignments a ON a.id = p.assignment_id
+WHERE p.status = 'paid' AND p.paid_at >= TIMESTAMP '2026-05-01 00:00:00' AND p.paid_at < TIMESTAMP '2026-06-01 00:00:00'
+GROUP BY a.referee_id
+"""
+
+MONTHLY_PAYOUT_REPORT_TOTALS_SQL = """
+WITH paid AS (
+    SELECT a.referee_id, p.amount
+    FROM payouts p JOIN match_assignments a ON a.id = p.assignment_id
+    WHERE p.status = 'paid' AND p.paid_at >= TIMESTAMP '2026-05-01 00:00:00' AND p.paid_at < TIMESTAMP '2026-06-01 00:00:00'),
+people AS (
+    SELECT referee_id, arg_min(name, id) AS name, arg_min(surname, id) AS surname, arg_min(email, id) AS email
+    FROM users WHERE referee_id IS NOT NULL GROUP BY referee_id)
+SELECT g.referee_id, u.name, u.surname, u.email, g.matches, g.total, false AS is_total
+FROM (SELECT referee_id, count(*) AS matches, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+      FROM paid GROUP BY referee_id) g
+LEFT JOIN people u ON u.referee_id = g.referee_id
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, count(*), CAST(COALESCE(sum(amount), 0) AS DECIMAL(20,2)), true FROM paid
+"""

@@ -196,3 +196,78 @@ def referee_reviews_flat(league: League) -> DataFrame:
     return league["reviews"].select(
         "referee_id", F.col("id").alias("review_id"), "match_id", "rating", "created_at", "created_by"
     )
+
+
+# Reference SQL, run by the tests in DuckDB (default parameters).
+
+_PEOPLE_SQL = """people AS (
+    SELECT referee_id, arg_min(id, id) AS user_id, arg_min(name, id) AS name,
+           arg_min(surname, id) AS surname, arg_min(email, id) AS email, arg_min(phone, id) AS phone,
+           arg_min(deleted_at, id) AS deleted_at
+    FROM users WHERE referee_id IS NOT NULL GROUP BY referee_id)"""
+_KIND_SQL = ("CASE l.license_name_id WHEN 1 THEN 'fiba' WHEN 2 THEN 'plk' WHEN 3 THEN 'centralna' "
+             "WHEN 4 THEN 'okregowa' WHEN 5 THEN 'stazysta' END")
+_CONTACT_SQL = """COALESCE(u.name, '') AS name, COALESCE(u.surname, '') AS surname,
+       COALESCE(u.email, '') AS email, COALESCE(u.phone, '') AS phone,
+       COALESCE(u.address.postcode, '') AS postcode, COALESCE(u.address.city, '') AS city,
+       COALESCE(u.address.street, '') AS street, COALESCE(u.address.street_number, '') AS street_number,
+       COALESCE(u.address.flat_number, '') AS flat_number"""
+
+REFEREE_DIRECTORY_SQL = f"""
+SELECT u.referee_id, {_CONTACT_SQL}
+FROM users u WHERE u.referee_id IS NOT NULL
+"""
+
+REFEREE_PROFILES_SQL = f"""
+WITH lic AS (
+    SELECT l.referee_id,
+           list(struct_pack(license_number := l.license_number, license_name := {_KIND_SQL},
+                            issued_at := l.issued_at, expire_at := l.expire_at)
+                ORDER BY l.license_number, {_KIND_SQL}, l.issued_at, l.expire_at) AS licenses
+    FROM licenses l WHERE l.license_name_id BETWEEN 1 AND 5
+    GROUP BY l.referee_id)
+SELECT u.referee_id, {_CONTACT_SQL}, COALESCE(lic.licenses, []) AS licenses
+FROM users u LEFT JOIN lic ON lic.referee_id = u.referee_id
+WHERE u.referee_id IS NOT NULL AND u.deleted_at IS NULL
+"""
+
+REFEREE_LICENSES_SQL = f"""
+WITH {_PEOPLE_SQL}
+SELECT l.id AS license_id, l.referee_id, p.name, p.surname, p.email, p.phone, l.license_number,
+       {_KIND_SQL} AS license_name, l.issued_at, l.expire_at
+FROM licenses l JOIN people p ON p.referee_id = l.referee_id
+"""
+
+LICENSED_REFEREES_SQL = """
+SELECT referee_id, max(expire_at) AS latest_expiry
+FROM licenses WHERE expire_at >= DATE '2026-06-15'
+GROUP BY referee_id
+"""
+
+AVAILABLE_REFEREES_SQL = f"""
+WITH {_PEOPLE_SQL}
+SELECT DISTINCT v.available_date, v.referee_id, COALESCE(p.name, '') AS name,
+       COALESCE(p.surname, '') AS surname, COALESCE(p.email, '') AS email, COALESCE(p.phone, '') AS phone
+FROM availability v JOIN people p ON p.referee_id = v.referee_id
+WHERE v.available_date BETWEEN DATE '2026-06-15' AND DATE '2026-06-28'
+  AND p.deleted_at IS NULL
+  AND NOT EXISTS (
+      SELECT 1 FROM match_assignments a JOIN matches m ON m.id = a.match_id
+      WHERE a.referee_id = v.referee_id AND a.assignment_status = 'accepted'
+        AND CAST(m.match_start AS DATE) = v.available_date)
+"""
+
+REFEREE_REVIEWS_SQL = """
+WITH r AS (
+    SELECT referee_id,
+           CAST(round(CAST(sum(rating) AS DECIMAL(38,10)) / count(*), 4) AS DECIMAL(10,4)) AS average,
+           count(*) AS review_count,
+           list(struct_pack(review_id := id, match_id := match_id, rating := rating,
+                            created_at := created_at, created_by := created_by)
+                ORDER BY created_at DESC, id DESC) AS reviews
+    FROM reviews GROUP BY referee_id)
+SELECT u.referee_id, COALESCE(r.average, CAST(0 AS DECIMAL(10,4))) AS average,
+       COALESCE(r.review_count, 0) AS review_count, COALESCE(r.reviews, []) AS reviews
+FROM (SELECT DISTINCT referee_id FROM users WHERE referee_id IS NOT NULL) u
+LEFT JOIN r ON r.referee_id = u.referee_id
+"""
