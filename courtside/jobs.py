@@ -8,11 +8,28 @@ The jobs fix the report parameters to the snapshot's own clock
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from courtside.operators import assignments, matches, payouts, referees
+from pyspark.sql import functions as F
+
+from courtside.operators import (
+    access,
+    account_changes,
+    accounts,
+    assignments,
+    ingest,
+    match_changes,
+    matches,
+    payout_changes,
+    payouts,
+    referee_changes,
+    referees,
+)
+from courtside.operators.commands import Result, materialize
+from courtside.operators.ingest import ROUTES, parse_requests, quarantined, typed_commands
 from courtside.schema import DEFAULT_AS_OF
-from courtside.sources.league import League, load_league
+from courtside.session import new_work_path
+from courtside.sources.league import League, load_league, load_requests
 from courtside.sources.league import load_league_snapshot as _load_snapshot
+from courtside.sources.snapshot import write_tables
 
 # Report month for the money reports: the last full month before the snapshot.
 REPORT_YEAR, REPORT_MONTH = 2026, 5
@@ -154,3 +171,153 @@ def monthly_payout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_payout_report_totals(spark: SparkSession, root: str) -> DataFrame:
     return payouts.monthly_payout_report_totals(_league(spark, root), REPORT_YEAR, REPORT_MONTH)
+
+
+# Table changes driven by the request log.  Each job applies one command kind
+# to the snapshot, writes the changed tables (and side outputs) to a new
+# folder under the checkpoint folder, and returns the outcome per command.
+
+
+def _apply(spark: SparkSession, root: str, op, name: str) -> DataFrame:
+    league = load_league(spark, root)
+    result = op(league, load_requests(spark, root))
+    write_result(result, new_work_path(spark, name))
+    return result.outcomes
+
+
+def write_result(result: Result, target: str) -> DataFrame:
+    """Changed tables and side outputs of one batch, written as a marked folder."""
+    tables = {t: result.league[t] for t in result.changed}
+    tables.update(result.extras)
+    return write_tables(tables, target)
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, account_changes.register_users, "register_users")
+
+
+def upsert_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, account_changes.upsert_addresses, "upsert_addresses")
+
+
+def promote_referees(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, account_changes.promote_referees, "promote_referees")
+
+
+def deactivate_users(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, account_changes.deactivate_users, "deactivate_users")
+
+
+def apply_token_log(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, account_changes.apply_token_log, "apply_token_log")
+
+
+def add_licenses(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, referee_changes.add_licenses, "add_licenses")
+
+
+def add_availability(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, referee_changes.add_availability, "add_availability")
+
+
+def remove_availability(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, referee_changes.remove_availability, "remove_availability")
+
+
+def add_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, referee_changes.add_reviews, "add_reviews")
+
+
+def add_teams(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.add_teams, "add_teams")
+
+
+def add_venues(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.add_venues, "add_venues")
+
+
+def add_wage_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, payout_changes.add_wage_versions, "add_wage_versions")
+
+
+def schedule_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.schedule_matches, "schedule_matches")
+
+
+def reschedule_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.reschedule_matches, "reschedule_matches")
+
+
+def cancel_matches(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.cancel_matches, "cancel_matches")
+
+
+def assign_referees(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.assign_referees, "assign_referees")
+
+
+def respond_to_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.respond_to_assignments, "respond_to_assignments")
+
+
+def cancel_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.cancel_assignments, "cancel_assignments")
+
+
+def mark_noshows(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.mark_noshows, "mark_noshows")
+
+
+def submit_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, match_changes.submit_scores, "submit_scores")
+
+
+def send_payouts(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, payout_changes.send_payouts, "send_payouts")
+
+
+def reconcile_payouts(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, root, payout_changes.reconcile_payouts, "reconcile_payouts")
+
+
+def settle_all_completed(spark: SparkSession, root: str) -> DataFrame:
+    result = payout_changes.settle_all_completed(load_league(spark, root))
+    write_result(result, new_work_path(spark, "settle_all_completed"))
+    return result.outcomes
+
+
+# Request-log checks
+
+
+def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest outcome per request; typed commands per route and the quarantined
+    requests are written under the checkpoint folder."""
+    parsed = materialize(parse_requests(load_requests(spark, root)))
+    out = {"quarantine": quarantined(parsed)}
+    for route in ROUTES:
+        out["commands_" + route.replace(" ", "_").replace("/", "_").strip("_")] = typed_commands(parsed, route)
+    write_tables(out, new_work_path(spark, "ingest_requests"))
+    return parsed.select("request_id", "route", "outcome", "missing_fields")
+
+
+def validate_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Value rules per ingest-ok command; failures are written as a quarantine table."""
+    checked = materialize(ingest.validate_commands(load_requests(spark, root)))
+    write_tables({"quarantine": checked.where(F.col("outcome") != "ok")}, new_work_path(spark, "validate_commands"))
+    return checked
+
+
+def access_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict per request; auth_tokens with updated last use is written out."""
+    verdicts, tokens = access.access_audit(load_league(spark, root), load_requests(spark, root))
+    verdicts = materialize(verdicts)
+    write_tables({"auth_tokens": tokens}, new_work_path(spark, "access_audit"))
+    return verdicts
+
+
+def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+    return match_changes.resolve_keys(load_league(spark, root), load_requests(spark, root))
+
+
+def account_status(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_status(load_league(spark, root), load_requests(spark, root))
