@@ -20,9 +20,14 @@ from courtside.operators import (
     matches,
     payout_changes,
     payouts,
+    quality,
     referee_changes,
     referees,
 )
+from courtside.plans import payout_cycle as payout_cycle_plan
+from courtside.plans import replay
+from courtside.sources import snapshot
+from courtside.streaming import feeds
 from courtside.operators.commands import Result, materialize
 from courtside.operators.ingest import ROUTES, parse_requests, quarantined, typed_commands
 from courtside.schema import DEFAULT_AS_OF
@@ -321,3 +326,55 @@ def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def account_status(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_status(load_league(spark, root), load_requests(spark, root))
+
+
+# Audits, snapshots and multi-step jobs
+
+# Month reported by the payout cycle: the month of the request log.
+CYCLE_YEAR, CYCLE_MONTH = 2026, 6
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_audit(load_league(spark, root))
+
+
+def write_league_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the league into a new snapshot folder; writing it again is skipped."""
+    return snapshot.write_league_snapshot(load_league(spark, root), new_work_path(spark, "league_snapshot"))
+
+
+def payout_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """Send, confirm and report June 2026 from the log; payouts after each step
+    are written out."""
+    cycle = payout_cycle_plan.payout_cycle(load_league(spark, root), load_requests(spark, root), CYCLE_YEAR, CYCLE_MONTH)
+    out = new_work_path(spark, "payout_cycle")
+    write_tables({"payouts": cycle.sent.league["payouts"], "sent_pairs": cycle.sent.extras["sent_pairs"]}, f"{out}/after_send")
+    write_tables({"payouts": cycle.league["payouts"]}, f"{out}/after_confirmation")
+    return cycle.report
+
+
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the whole log; the final league is written as a new snapshot and
+    the outcome of every command is returned."""
+    league, outcomes = replay.replay_request_log(load_league(spark, root), load_requests(spark, root))
+    outcomes = materialize(outcomes)
+    snapshot.write_league_snapshot(league, new_work_path(spark, "replayed_league"))
+    return outcomes
+
+
+def stream_score_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.stream_score_feed(
+        spark, root, load_league(spark, root), new_work_path(spark, "score_stream"), file_pattern="requests.parquet"
+    )
+
+
+def stream_bank_confirmations(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.stream_bank_confirmations(
+        spark, root, load_league(spark, root), new_work_path(spark, "confirmation_stream"), file_pattern="requests.parquet"
+    )
+
+
+def apply_command_stream(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.apply_command_stream(
+        spark, root, load_league(spark, root), new_work_path(spark, "command_stream"), file_pattern="requests.parquet"
+    )
