@@ -378,3 +378,8 @@ def apply_command_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.apply_command_stream(
         spark, root, load_league(spark, root), new_work_path(spark, "command_stream"), file_pattern="requests.parquet"
     )
+
+
+def referee_reviews_flat(spark: SparkSession, root: str) -> DataFrame:
+    """Every review as one row with its referee: the unbounded form of referee_reviews."""
+    return referees.referee_reviews_flat(load_league(spark, root))

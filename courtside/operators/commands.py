@@ -72,15 +72,48 @@ def next_id_base(*columns: DataFrame) -> int:
     return best
 
 
-def command_batch(requests: DataFrame, league: League, routes: Iterable[str], public: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class ParsedLog:
+    """A request log parsed and checked once, for jobs that apply many command
+    kinds to the same log: ``checked`` holds every body-bearing request with
+    its ingest outcome, payload and value-rule check; ``bodyless`` the
+    requests of routes without a body.  Both are saved to the checkpoint
+    folder, so each kind reads them instead of parsing the raw log again."""
+
+    checked: DataFrame
+    bodyless: DataFrame
+
+
+def parse_log(requests: DataFrame) -> ParsedLog:
+    checked = materialize(with_validation(parse_requests(requests)))
+    bodyless = materialize(_bodyless(requests, list(BODYLESS_ROUTES)))
+    return ParsedLog(checked, bodyless)
+
+
+def _bodyless(requests: DataFrame, routes: list[str]) -> DataFrame:
+    raw = dedupe_requests(
+        requests.where(route_filter(routes)).select("request_id", "received_at", "method", "path", "token")
+    )
+    return raw.withColumn("route", route_of(F.col("method"), F.col("path"))).where(F.col("route").isin(routes)).drop(
+        "method", "path"
+    )
+
+
+def command_batch(
+    requests: DataFrame | ParsedLog, league: League, routes: Iterable[str], public: bool = False
+) -> DataFrame:
     """Commands of the given routes, one per request id, with their checks.
 
-    Columns: request_id, as_of, route, caller, pre (the first failed check or
-    null) and the payload's typed fields (bodyless routes have none)."""
+    ``requests`` is the raw log or a ``ParsedLog``.  Columns: request_id,
+    as_of, route, caller, pre (the first failed check or null) and the
+    payload's typed fields (bodyless routes have none)."""
     routes = list(routes)
     body_routes = [r for r in routes if r in ROUTES]
     if body_routes:
-        parsed = with_validation(parse_requests(requests, body_routes))
+        if isinstance(requests, ParsedLog):
+            parsed = requests.checked.where(F.col("route").isin(body_routes))
+        else:
+            parsed = with_validation(parse_requests(requests, body_routes))
         base = parsed.select(
             "request_id",
             "received_at",
@@ -91,13 +124,12 @@ def command_batch(requests: DataFrame, league: League, routes: Iterable[str], pu
             *typed_fields(*body_routes),
         )
     else:
-        raw = dedupe_requests(
-            requests.where(route_filter(routes)).select("request_id", "received_at", "method", "path", "token")
-        )
+        if isinstance(requests, ParsedLog):
+            raw = requests.bodyless.where(F.col("route").isin(routes))
+        else:
+            raw = _bodyless(requests, routes)
         base = (
-            raw.withColumn("route", route_of(F.col("method"), F.col("path")))
-            .where(F.col("route").isin(routes))
-            .select(
+            raw.select(
                 "request_id",
                 "received_at",
                 "token",

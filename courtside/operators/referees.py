@@ -271,3 +271,7 @@ SELECT u.referee_id, COALESCE(r.average, CAST(0 AS DECIMAL(10,4))) AS average,
 FROM (SELECT DISTINCT referee_id FROM users WHERE referee_id IS NOT NULL) u
 LEFT JOIN r ON r.referee_id = u.referee_id
 """
+
+REFEREE_REVIEWS_FLAT_SQL = """
+SELECT referee_id, id AS review_id, match_id, rating, created_at, created_by FROM reviews
+"""

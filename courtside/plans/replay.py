@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import account_changes, match_changes, payout_changes, referee_changes
-from courtside.operators.commands import Result, materialize
+from courtside.operators.commands import ParsedLog, Result, materialize, parse_log
 from courtside.sources.league import League
 
-Step = Callable[[League, DataFrame], Result]
+Step = Callable[[League, DataFrame | ParsedLog], Result]
 
 # Command kinds in replay order, with the routes each one consumes.
 STEPS: tuple[tuple[str, Step], ...] = (
@@ -59,8 +59,9 @@ def apply_kinds(league: League, requests: DataFrame, steps: tuple[tuple[str, Ste
     """Apply each kind in turn; returns the final league and one outcome row per
     command: (request_id, kind, outcome)."""
     outcomes = []
+    log = parse_log(requests)
     for kind, step in steps:
-        result = step(league, requests)
+        result = step(league, log)
         league = league.replace(**{t: materialize(result.league[t]) for t in result.changed})
         outcomes.append(result.outcomes.select("request_id", F.lit(kind).alias("kind"), "outcome"))
     return league, reduce(DataFrame.unionByName, outcomes)
