@@ -1,6 +1,6 @@
 """Persisting a league as a snapshot folder with a completion marker.
 
-Each table goes to ``<target>/<table>`` as Parquet with its declared schema,
+Each table goes to ``<target>/<table>.parquet`` (the layout the loader reads) with its declared schema,
 and an empty ``_LEAGUE_COMPLETE`` file is written last.  A target that already
 holds the marker is left untouched and reported as skipped, so a re-run after
 a crash or a replayed micro-batch writes nothing twice.  The input folder is
@@ -59,7 +59,7 @@ def write_tables(tables: Mapping[str, DataFrame], target: str, names: tuple[str,
         df = tables[n]
         if n in SCHEMAS:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[n].fields])
-        path = f"{target}/{n}"
+        path = f"{target}/{n}.parquet"
         df.write.mode("errorifexists").parquet(path)
         # The count is answered from the written files' footers.
         rows.append((n, spark.read.parquet(path).count(), "written"))

@@ -63,7 +63,7 @@ def current_league(spark: SparkSession, base: League, state_dir: str, tables: tu
     if not done:
         return base
     folder = done[max(done)]
-    return base.replace(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{folder}/{t}") for t in tables})
+    return base.replace(**{t: spark.read.schema(SCHEMAS[t]).parquet(f"{folder}/{t}.parquet") for t in tables})
 
 
 def start_command_stream(
@@ -107,7 +107,7 @@ def start_command_stream(
 
 def stream_outcomes(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     """Outcome rows of every completed micro-batch."""
-    folders = [f"{f}/outcomes" for _, f in sorted(completed_batches(spark, state_dir).items())]
+    folders = [f"{f}/outcomes.parquet" for _, f in sorted(completed_batches(spark, state_dir).items())]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
