@@ -29,7 +29,7 @@ from courtside.plans import replay
 from courtside.sources import snapshot
 from courtside.streaming import feeds
 from courtside.operators.commands import Result, materialize
-from courtside.operators.ingest import ROUTES, parse_requests, quarantined, typed_commands
+from courtside.operators.ingest import all_typed_commands, parse_requests, quarantined
 from courtside.schema import DEFAULT_AS_OF
 from courtside.session import new_work_path
 from courtside.sources.league import League, load_league, load_requests
@@ -298,10 +298,8 @@ def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
     """Ingest outcome per request; typed commands per route and the quarantined
     requests are written under the checkpoint folder."""
     parsed = materialize(parse_requests(load_requests(spark, root)))
-    out = {"quarantine": quarantined(parsed)}
-    for route in ROUTES:
-        out["commands_" + route.replace(" ", "_").replace("/", "_").strip("_")] = typed_commands(parsed, route)
-    write_tables(out, new_work_path(spark, "ingest_requests"))
+    out = {"quarantine": quarantined(parsed), "commands": all_typed_commands(parsed)}
+    write_tables(out, new_work_path(spark, "ingest_requests"), partition_by={"commands": "route_key"})
     return parsed.select("request_id", "route", "outcome", "missing_fields")
 
 

@@ -47,14 +47,18 @@ def sessions_by_hash(league: League) -> DataFrame:
     return s.groupBy(F.col("token_hash").alias("key")).agg(F.sort_array(F.collect_list(item), asc=False).alias("sessions"))
 
 
-def request_verdicts(requests: DataFrame, league: League, split_hot_tokens: bool = True) -> DataFrame:
+def request_verdicts(
+    requests: DataFrame, league: League, split_hot_tokens: bool = True, tokens: DataFrame | None = None
+) -> DataFrame:
     """Verdict per request: request_id, received_at, verdict, user_id, session_id.
 
     ``requests`` needs request_id, received_at, path and token, one row per
     request id.  Requests that need no session, or carry no hex token, get a
     key that never matches a hash and is unique per request, so they neither
     pile onto one null-key task nor need a second pass.  Tokens replayed by a
-    stale client are split over several tasks (``salted_join``)."""
+    stale client are split over several tasks (``salted_join``).  Hot tokens
+    are counted on ``tokens`` (a ``token`` column of the raw log) when given,
+    which is cheaper than counting the prepared requests."""
     r = requests.select(
         "request_id",
         "received_at",
@@ -68,7 +72,8 @@ def request_verdicts(requests: DataFrame, league: League, split_hot_tokens: bool
     )
     sessions = sessions_by_hash(league)
     if split_hot_tokens:
-        hot = hot_keys(r.where(F.col("digest").isNotNull()).select("key"), ["key"])
+        source = r if tokens is None else tokens.select(token_digest(F.col("token")).alias("digest"))
+        hot = hot_keys(source.where(F.col("digest").isNotNull()).select(F.col("digest").alias("key")), ["key"])
         joined = salted_join(r, sessions, ["key"], "left", hot, F.col("request_id"))
     else:
         joined = r.join(sessions, "key", "left")

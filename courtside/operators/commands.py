@@ -141,7 +141,13 @@ def command_batch(
     if public:
         checked = base.withColumn("verdict", F.lit("public")).withColumn("caller", F.lit(None).cast("bigint"))
     else:
-        v = request_verdicts(base.select("request_id", "received_at", "path", "token"), league).select(
+        if isinstance(requests, ParsedLog):
+            tokens = requests.checked.where(F.col("route").isin(routes)).select("token").unionByName(
+                requests.bodyless.where(F.col("route").isin(routes)).select("token")
+            )
+        else:
+            tokens = requests.where(route_filter(routes)).select("token")
+        v = request_verdicts(base.select("request_id", "received_at", "path", "token"), league, tokens=tokens).select(
             "request_id", "verdict", F.col("user_id").alias("caller")
         )
         checked = base.join(v, "request_id")

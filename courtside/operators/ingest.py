@@ -14,6 +14,7 @@ Everything runs as built-in expressions in one pass over the log.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -123,14 +124,22 @@ def route_of(method: Column, path: Column) -> Column:
     return F.concat(method, F.lit(" "), F.regexp_replace(path, r"\?.*$", ""))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def route_filter(routes: list[str]) -> Column:
-    """A method and path test Parquet can evaluate at the scan, before parsing."""
-    cond = None
+    """A method and path test Parquet can evaluate at the scan, before parsing.
+
+    Built as one SQL expression (equality and prefix tests only), so the
+    scan receives it as pushed filters."""
+    terms = []
     for r in routes:
         method, path = r.split(" ", 1)
-        c = (F.col("method") == method) & ((F.col("path") == path) | F.col("path").startswith(path + "?"))
-        cond = c if cond is None else cond | c
-    return cond
+        terms.append(
+            f"(method = {_sql_text(method)} AND (path = {_sql_text(path)} OR startswith(path, {_sql_text(path + '?')})))"
+        )
+    return F.expr(" OR ".join(terms))
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
@@ -138,48 +147,69 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-# JSON types a field of each kind accepts, as reported by schema_of_variant.
+# JSON types a field of each kind accepts, as named by schema_of_variant.
 # VOID is JSON null, which decodes to "absent" for every kind.
-TYPE_PATTERN = {
-    "str": r"^(STRING|VOID)$",
-    "int": r"^(BIGINT|VOID)$",
-    "float": r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)$",
-    "bool": r"^(BOOLEAN|VOID)$",
-    "int_array": r"^(ARRAY<(BIGINT|VOID)>|VOID)$",
-    "confirmations": r"^(ARRAY<.*>|VOID)$",
+ACCEPTED_TYPES = {
+    "str": ("STRING", "VOID"),
+    "int": ("BIGINT", "VOID"),
+    "float": ("BIGINT", "DOUBLE", "FLOAT", "VOID"),
+    "bool": ("BOOLEAN", "VOID"),
+    "int_array": ("ARRAY<BIGINT>", "ARRAY<VOID>", "VOID"),
+    "confirmations": ("VOID",),
 }
 
 
-def _route_config() -> Column:
-    """route -> (allowed keys in order, key -> type pattern, required keys, string keys)."""
-    entries = []
-    for route, fields in ROUTES.items():
-        entries.append(F.lit(route))
-        entries.append(
-            F.struct(
-                F.array(*[F.lit(f.name) for f in fields]).alias("keys"),
-                F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(TYPE_PATTERN[f.kind]))]).alias("types"),
-                F.array(*[F.lit(f.name) for f in fields if f.required]).cast("array<string>").alias("required"),
-                F.array(*[F.lit(f.name) for f in fields if f.kind == "str"]).cast("array<string>").alias("strings"),
-            )
-        )
-    return F.create_map(*entries)
+def kind_accepts_sql(kind: str, t: str) -> str:
+    """SQL text: whether a JSON value of type ``t`` fits a payload field of ``kind``
+    (both arguments are SQL expressions)."""
+    branches = []
+    for k, types in ACCEPTED_TYPES.items():
+        test = f"{t} IN ({', '.join(_sql_text(x) for x in types)})"
+        if k == "float":
+            test += f" OR startswith({t}, 'DECIMAL(')"
+        if k == "confirmations":
+            test += f" OR startswith({t}, 'ARRAY<')"
+        branches.append(f"WHEN {kind} = {_sql_text(k)} THEN ({test})")
+    return f"coalesce(CASE {' '.join(branches)} ELSE false END, false)"
 
 
-def _confirmations_ok(items: Column) -> Column:
-    """Every confirmation is null or an object of known keys with the right types."""
-    allowed = F.array(*[F.lit(n) for n, _ in CONFIRMATION_FIELDS])
+ROUTE_CONFIG_TYPE = (
+    "map<string,struct<keys:array<string>,types:map<string,string>,required:array<string>,strings:array<string>>>"
+)
 
-    def item_ok(e: Column) -> Column:
-        et = F.schema_of_variant(e)
-        keys = F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))
-        ok = (et == "VOID") | (et.startswith("OBJECT") & (F.size(F.array_except(keys, allowed)) == 0))
-        for n, k in CONFIRMATION_FIELDS:
-            t = F.schema_of_variant(F.try_variant_get(e, f"$.{n}", "variant"))
-            ok = ok & (t.isNull() | t.rlike(TYPE_PATTERN[k]))
-        return ok
 
-    return F.coalesce(F.forall(items, item_ok), F.lit(True))
+def _route_config() -> Column:
+    """route -> (allowed keys in order, key -> kind, required keys, string keys).
+
+    Written as one JSON literal read with from_json, a single constant the
+    optimizer folds, rather than hundreds of literal expressions."""
+    cfg = {
+        route: {
+            "keys": [f.name for f in fields],
+            "types": {f.name: f.kind for f in fields},
+            "required": [f.name for f in fields if f.required],
+            "strings": [f.name for f in fields if f.kind == "str"],
+        }
+        for route, fields in ROUTES.items()
+    }
+    return F.from_json(F.lit(json.dumps(cfg)), ROUTE_CONFIG_TYPE)
+
+
+def _confirmations_ok_sql() -> str:
+    """SQL text: every confirmation is null or an object of known keys with the
+    right types."""
+    allowed = ", ".join(_sql_text(n) for n, _ in CONFIRMATION_FIELDS)
+    fields = " AND ".join(
+        f"(schema_of_variant(try_variant_get(e, '$.{n}', 'variant')) IS NULL OR "
+        + kind_accepts_sql(_sql_text(k), f"schema_of_variant(try_variant_get(e, '$.{n}', 'variant'))")
+        + ")"
+        for n, k in CONFIRMATION_FIELDS
+    )
+    item = (
+        "schema_of_variant(e) = 'VOID' OR (startswith(schema_of_variant(e), 'OBJECT') AND "
+        f"size(array_except(map_keys(try_variant_get(e, '$', 'map<string,variant>')), array({allowed}))) = 0 AND {fields})"
+    )
+    return f"coalesce(forall(try_variant_get(payload, '$.confirmations', 'array<variant>'), e -> {item}), true)"
 
 
 def parse_requests(requests: DataFrame, routes: list[str] | None = None) -> DataFrame:
@@ -190,28 +220,28 @@ def parse_requests(requests: DataFrame, routes: list[str] | None = None) -> Data
     are generic map operations driven by a constant per-route configuration,
     so the expression does not grow with the number of routes."""
     names = list(ROUTES) if routes is None else routes
-    req = requests.where(route_filter(names)).select("request_id", "received_at", "method", "path", "token", "body")
-    req = dedupe_requests(req).withColumn("route", route_of(F.col("method"), F.col("path"))).where(F.col("route").isin(names))
+    req = dedupe_requests(
+        requests.where(route_filter(names)).select("request_id", "received_at", "method", "path", "token", "body")
+    )
     body = F.col("body")
     too_large = F.octet_length(body) > MAX_BODY_BYTES
     trimmed = F.trim(body, F.lit(" \t\r\n"))
     parsed = F.when(~too_large & trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(body))
-    req = (
-        req.withColumn("too_large", F.coalesce(too_large, F.lit(False)))
-        .withColumn("payload", parsed)
-        .withColumn("fields", F.try_variant_get(F.col("payload"), "$", "map<string,variant>"))
-        .withColumn("ftypes", F.transform_values("fields", lambda k, v: F.schema_of_variant(v)))
-        .withColumn("cfg", F.element_at(_route_config(), F.col("route")))
-    )
+    req = req.select(
+        "request_id",
+        "received_at",
+        "token",
+        route_of(F.col("method"), F.col("path")).alias("route"),
+        F.coalesce(too_large, F.lit(False)).alias("too_large"),
+        parsed.alias("payload"),
+    ).where(F.col("route").isin(names))
+    fields_of = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
+    req = req.select("*", fields_of.alias("fields"), F.element_at(_route_config(), F.col("route")).alias("cfg"))
+    req = req.select("*", F.transform_values("fields", lambda k, v: F.schema_of_variant(v)).alias("ftypes"))
     cfg, ftypes, fields = F.col("cfg"), F.col("ftypes"), F.col("fields")
     unknown = F.size(F.array_except(F.map_keys(ftypes), cfg["keys"])) > 0
-    types_ok = F.forall(
-        F.map_entries(ftypes), lambda e: F.coalesce(F.regexp_like(e["value"], F.element_at(cfg["types"], e["key"])), F.lit(False))
-    )
-    conf_ok = F.when(
-        F.col("route") == "POST /admin/payouts/confirm",
-        _confirmations_ok(F.try_variant_get(F.col("payload"), "$.confirmations", "array<variant>")),
-    ).otherwise(F.lit(True))
+    types_ok = F.expr(f"forall(map_entries(ftypes), e -> {kind_accepts_sql('element_at(cfg.types, e.key)', 'e.value')})")
+    conf_ok = F.when(F.col("route") == "POST /admin/payouts/confirm", F.expr(_confirmations_ok_sql())).otherwise(F.lit(True))
 
     def is_missing(name: Column) -> Column:
         t = F.element_at(ftypes, name)
@@ -229,8 +259,8 @@ def parse_requests(requests: DataFrame, routes: list[str] | None = None) -> Data
         .otherwise("ok")
     )
     return (
-        req.withColumn("missing_all", missing)
-        .withColumn("outcome", outcome)
+        req.select("*", missing.alias("missing_all"))
+        .select("*", outcome.alias("outcome"))
         .select(
             "request_id",
             "received_at",
@@ -278,6 +308,19 @@ def typed_commands(parsed: DataFrame, route: str) -> DataFrame:
     )
 
 
+def all_typed_commands(parsed: DataFrame) -> DataFrame:
+    """Ingest-ok requests of every route with their payload as typed columns
+    (fields a route lacks are null) and a ``route_key`` fit for partitioning."""
+    return parsed.where(F.col("outcome") == "ok").select(
+        "request_id",
+        "received_at",
+        F.col("token").alias("session_token"),
+        "route",
+        F.regexp_replace(F.col("route"), "[^A-Za-z0-9]+", "_").alias("route_key"),
+        *typed_fields(*ROUTES),
+    )
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Requests that failed ingest, with the reason and the missing fields."""
     return parsed.where(F.col("outcome") != "ok").select("request_id", "route", "outcome", "missing_fields")

@@ -10,6 +10,7 @@ never written to.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,22 +48,40 @@ def mark_complete(spark: SparkSession, target: str) -> None:
     fs.create(p, False).close()
 
 
-def write_tables(tables: Mapping[str, DataFrame], target: str, names: tuple[str, ...] | None = None) -> DataFrame:
-    """Write the tables under ``target`` then the marker; skip a finished target."""
+# Tables of one snapshot are written as concurrent Spark jobs.
+WRITERS = 4
+
+
+def write_tables(
+    tables: Mapping[str, DataFrame],
+    target: str,
+    names: tuple[str, ...] | None = None,
+    partition_by: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Write the tables under ``target`` then the marker; skip a finished target.
+
+    The tables are independent jobs, so they are submitted from a few threads
+    and share the cluster; the marker is written only after all succeed."""
     spark = next(iter(tables.values())).sparkSession
     names = tuple(tables) if names is None else names
     target = target.rstrip("/")
     if is_complete(spark, target):
         return spark.createDataFrame([(n, 0, "skipped") for n in names], REPORT)
-    rows = []
-    for n in names:
+
+    def write(n: str) -> tuple[str, int, str]:
         df = tables[n]
         if n in SCHEMAS:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[n].fields])
         path = f"{target}/{n}.parquet"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by and n in partition_by:
+            writer = writer.partitionBy(partition_by[n])
+        writer.parquet(path)
         # The count is answered from the written files' footers.
-        rows.append((n, spark.read.parquet(path).count(), "written"))
+        return n, spark.read.parquet(path).count(), "written"
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        rows = list(pool.map(write, names))
     mark_complete(spark, target)
     return spark.createDataFrame(rows, REPORT)
 
