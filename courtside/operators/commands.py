@@ -114,6 +114,8 @@ def command_batch(
             parsed = requests.checked.where(F.col("route").isin(body_routes))
         else:
             parsed = with_validation(parse_requests(requests, body_routes))
+        # A command that failed ingest has no typed payload.
+        parsed = parsed.withColumn("payload", F.when(F.col("outcome") == "ok", F.col("payload")))
         base = parsed.select(
             "request_id",
             "received_at",

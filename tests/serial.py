@@ -570,3 +570,159 @@ def reconcile_payouts(t):
                 status[pid] = new
                 out[(r["request_id"], pos)] = new
     return out
+
+
+def _blank(v):
+    return None if v == "" else v
+
+
+ADDRESS_PARTS = ("postcode", "city", "street", "street_number", "flat_number")
+
+
+def _address_base(t):
+    ids = [u["address"]["id"] for u in t["users"] if u["address"]] + [v["address"]["id"] for v in t["venues"] if v["address"]]
+    ids = [i for i in ids if i is not None]
+    return max(ids) if ids else -1
+
+
+def upsert_addresses(t):
+    """(outcomes, {user id: address dict})"""
+    users = user_by_id(t)
+    addr = {i: (dict(u["address"]) if u["address"] else None) for i, u in users.items()}
+    base = _address_base(t)
+    out = {}
+    for r, pre, caller, p in commands(t, ["POST /user/profile"]):
+        vals = {k: _blank(p.get(k)) for k in ADDRESS_PARTS}
+        if pre:
+            out[r["request_id"]] = pre
+        elif caller not in users:
+            out[r["request_id"]] = "not_found"
+        elif None in (vals["postcode"], vals["city"], vals["street_number"]):
+            out[r["request_id"]] = "constraint"
+        else:
+            old = addr[caller]
+            aid = old["id"] if old and old["id"] is not None else base + 1 + r["request_id"]
+            addr[caller] = {"id": aid, **vals}
+            out[r["request_id"]] = "applied"
+    return out, addr
+
+
+def promote_referees(t):
+    """(outcomes with referee id, {user id: (role, phone, referee_id, address)})"""
+    users = user_by_id(t)
+    state = {
+        i: {"role": u["role"], "phone": u["phone"], "referee_id": u["referee_id"], "address": dict(u["address"]) if u["address"] else None}
+        for i, u in users.items()
+    }
+    abase = _address_base(t)
+    rbase = max_id(t["users"], "referee_id")
+    out = {}
+    for r, pre, caller, p in commands(t, ["POST /user/applyReferee"]):
+        vals = {k: _blank(p.get(k)) for k in ADDRESS_PARTS}
+        phone = _blank(p.get("phone"))
+        if pre:
+            out[r["request_id"]] = (pre, None)
+        elif caller not in users:
+            out[r["request_id"]] = ("not_found", None)
+        elif None in (phone, vals["postcode"], vals["city"], vals["street_number"]):
+            out[r["request_id"]] = ("invalid_payload", None)
+        else:
+            s = state[caller]
+            if s["referee_id"] is None:
+                s["referee_id"] = rbase + 1 + r["request_id"]
+            old = s["address"]
+            aid = old["id"] if old and old["id"] is not None else abase + 1 + r["request_id"]
+            s.update(role="referee", phone=phone, address={"id": aid, **vals})
+            out[r["request_id"]] = ("applied", s["referee_id"])
+    return out, state
+
+
+def remove_availability(t):
+    users = user_by_id(t)
+    rows = {(a["referee_id"], a["available_date"]) for a in t["availability"]}
+    out = {}
+    for r, pre, caller, p in commands(t, ["DELETE /referee/availability"]):
+        if pre:
+            out[r["request_id"]] = pre
+        else:
+            rows.discard((users.get(caller, {}).get("referee_id"), iso_date(p["date"])))
+            out[r["request_id"]] = "applied"
+    return out, rows
+
+
+def add_wage_versions(t):
+    base = max_id(t["wages"])
+    out = {}
+    for r, pre, _, p in commands(t, ["POST /admin/wages"]):
+        if pre:
+            out[r["request_id"]] = (pre, None)
+        elif p["match_role"] not in ROLES:
+            out[r["request_id"]] = ("not_found", None)
+        else:
+            out[r["request_id"]] = ("applied", base + 1 + r["request_id"])
+    return out
+
+
+def _wage(t, level, role, day):
+    cands = [w for w in t["wages"] if w["match_level"] == level and w["role_in_match"] == role and w["valid_from"] <= day]
+    return max(cands, key=lambda w: (w["valid_from"], w["id"]), default=None)
+
+
+def submit_scores(t):
+    users = user_by_id(t)
+    m = _matches(t)
+    chiefs = {
+        (a["match_id"], a["referee_id"])
+        for a in t["match_assignments"]
+        if a["assignment_status"] == "accepted" and a["role"] == 1
+    }
+    paid = {p["assignment_id"] for p in t["payouts"]}
+    out = {}
+    for r, pre, caller, p in commands(t, ["POST /referee/match/score"]):
+        mid = p.get("match_id")
+        ref = users.get(caller, {}).get("referee_id")
+        x = m.get(mid)
+        if pre:
+            out[r["request_id"]] = (pre, mid, 0)
+        elif (
+            not licence_ok(t, ref, r["received_at"].date())
+            or (mid, ref) not in chiefs
+            or x is None
+            or x["match_end"] > r["received_at"]
+        ):
+            out[r["request_id"]] = ("forbidden", mid, 0)
+        elif x["status"] == "completed":
+            out[r["request_id"]] = ("not_found", mid, 0)
+        else:
+            x["status"] = "completed"
+            n = 0
+            for a in t["match_assignments"]:
+                if a["match_id"] == mid and a["assignment_status"] == "accepted" and a["id"] not in paid:
+                    if _wage(t, x["level_of_match"], a["role"], x["match_start"].date()) is not None:
+                        paid.add(a["id"])
+                        n += 1
+            out[r["request_id"]] = ("applied", mid, n)
+    return out
+
+
+def account_status(t):
+    probes = {}
+    for r in log(t):
+        route = route_of(r)
+        if route not in ("POST /login", "POST /register/", "POST /forgotPassword/"):
+            continue
+        o, _, p = ingest(r)
+        if o != "ok" or p.get("email") is None:
+            continue
+        e = p["email"].rstrip(" ")
+        k = e.lower()
+        probes[k] = min(probes.get(k, e), e)
+    active = {}
+    for u in sorted(t["users"], key=lambda u: u["id"]):
+        if u["deleted_at"] is None:
+            active.setdefault(fold(u["email"]), u)
+    out = {}
+    for k, e in probes.items():
+        u = active.get(k)
+        out[e] = "unknown" if u is None else ("pending" if u["password_hash"] is None else "registered")
+    return out

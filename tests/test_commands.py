@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from courtside.operators import account_changes, match_changes, payout_changes, referee_changes
 from courtside.sources.league import load_league, load_requests
-from tests import serial
+from tests import fixtures, serial
 from tests.conftest import data_root
 
 
 def _roots():
-    roots = [os.path.join(data_root(), "sf0.001"), os.path.join(data_root(), "sf0.01")]
+    roots = [fixtures.write(), os.path.join(data_root(), "sf0.001"), os.path.join(data_root(), "sf0.01")]
     odd = os.path.join(data_root(), "odd")
     if os.path.isdir(odd):
         roots.append(odd)
@@ -22,6 +22,11 @@ def _roots():
 ROOTS = _roots()
 
 
+def _name(root: str) -> str:
+    base = os.path.basename(root)
+    return "made_up" if base.startswith("made-up") else base
+
+
 def _run(spark, root, op):
     return op(load_league(spark, root), load_requests(spark, root))
 
@@ -55,7 +60,7 @@ SIMPLE = {
 }
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 @pytest.mark.parametrize("name", sorted(SIMPLE))
 def test_outcomes_match_serial_model(spark, root, name):
     op, model = SIMPLE[name]
@@ -63,25 +68,25 @@ def test_outcomes_match_serial_model(spark, root, name):
     _compare(got, model(serial.load(root)))
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 def test_register_users(spark, root):
     got = _outcomes(_run(spark, root, account_changes.register_users).outcomes, "outcome", "user_id")
     _compare(got, serial.register_users(serial.load(root)))
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 def test_add_teams(spark, root):
     got = _outcomes(_run(spark, root, match_changes.add_teams).outcomes, "outcome", "team_id")
     _compare(got, serial.add_teams(serial.load(root)))
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 def test_schedule_matches(spark, root):
     got = _outcomes(_run(spark, root, match_changes.schedule_matches).outcomes, "outcome", "match_id")
     _compare(got, serial.schedule_matches(serial.load(root)))
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 def test_send_payouts(spark, root):
     result = _run(spark, root, payout_changes.send_payouts)
     got = _outcomes(result.outcomes, "outcome", "sent_count")
@@ -93,8 +98,58 @@ def test_send_payouts(spark, root):
     assert moved.where(F.col("was") != "pending").count() == 0
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=os.path.basename)
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
 def test_reconcile_payouts(spark, root):
     df = _run(spark, root, payout_changes.reconcile_payouts).outcomes
     got = {(r["request_id"], r["position"]): r["outcome"] for r in df.collect()}
     _compare(got, serial.reconcile_payouts(serial.load(root)))
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_upsert_addresses(spark, root):
+    result = _run(spark, root, account_changes.upsert_addresses)
+    want_out, want_addr = serial.upsert_addresses(serial.load(root))
+    _compare(_outcomes(result.outcomes, "outcome"), want_out)
+    got = {r["id"]: (r["address"].asDict() if r["address"] else None) for r in result.league["users"].collect()}
+    assert got == want_addr
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_promote_referees(spark, root):
+    result = _run(spark, root, account_changes.promote_referees)
+    want_out, want_state = serial.promote_referees(serial.load(root))
+    _compare(_outcomes(result.outcomes, "outcome", "referee_id"), want_out)
+    got = {
+        r["id"]: {"role": r["role"], "phone": r["phone"], "referee_id": r["referee_id"], "address": r["address"].asDict() if r["address"] else None}
+        for r in result.league["users"].collect()
+    }
+    assert got == want_state
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_remove_availability(spark, root):
+    result = _run(spark, root, referee_changes.remove_availability)
+    want_out, want_rows = serial.remove_availability(serial.load(root))
+    _compare(_outcomes(result.outcomes, "outcome"), want_out)
+    got = {(r["referee_id"], r["available_date"]) for r in result.league["availability"].collect()}
+    assert got == want_rows
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_add_wage_versions(spark, root):
+    got = _outcomes(_run(spark, root, payout_changes.add_wage_versions).outcomes, "outcome", "wages_id")
+    _compare(got, serial.add_wage_versions(serial.load(root)))
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_submit_scores(spark, root):
+    got = _outcomes(_run(spark, root, match_changes.submit_scores).outcomes, "outcome", "match_id", "payouts_created")
+    _compare(got, serial.submit_scores(serial.load(root)))
+
+
+@pytest.mark.parametrize("root", ROOTS, ids=_name)
+def test_account_status(spark, root):
+    from courtside.operators.accounts import account_status
+
+    got = {r["email"]: r["status"] for r in account_status(load_league(spark, root), load_requests(spark, root)).collect()}
+    assert got == serial.account_status(serial.load(root))
