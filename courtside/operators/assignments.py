@@ -19,7 +19,7 @@ def _matches(league: League) -> DataFrame:
 
 
 def assignment_history(league: League) -> DataFrame:
-    people = referee_people(league["users"]).select("referee_id", "name", "surname")
+    people = referee_people(league["users"], "name", "surname").select("referee_id", "name", "surname")
     return league["match_assignments"].join(people, "referee_id").select(
         "match_id", "referee_id", "name", "surname", role_name("role").alias("role"), "assignment_status"
     )
@@ -47,7 +47,7 @@ def referee_schedule(league: League) -> DataFrame:
 def upcoming_assignments(league: League, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per user account, assignments in any status of matches starting after ``as_of``."""
     m = _matches(league).where(F.col("match_start") > ts(as_of))
-    people = referee_people(league["users"]).select("referee_id", "user_id")
+    people = referee_people(league["users"], "name").select("referee_id", "user_id")
     return (
         league["match_assignments"]
         .join(m, "match_id")
@@ -57,7 +57,7 @@ def upcoming_assignments(league: League, as_of: str = DEFAULT_AS_OF) -> DataFram
 
 
 def declined_assignments(league: League) -> DataFrame:
-    people = referee_people(league["users"]).select("referee_id", "name", "surname")
+    people = referee_people(league["users"], "name", "surname").select("referee_id", "name", "surname")
     return (
         league["match_assignments"]
         .where(F.col("assignment_status") == "declined")

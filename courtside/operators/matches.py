@@ -51,7 +51,7 @@ def upcoming_matches(league: League, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         league["match_assignments"]
         .where(F.col("assignment_status") == "accepted")
         .join(m.select("match_id"), "match_id", "left_semi")
-        .join(referee_people(league["users"]).select("referee_id", "name", "surname"), "referee_id")
+        .join(referee_people(league["users"], "name", "surname").select("referee_id", "name", "surname"), "referee_id")
         .select("match_id", F.struct("name", "surname", role_name("role").alias("role")).alias("c"))
     )
     crew = crew_rows.groupBy("match_id").agg(F.sort_array(F.collect_list("c")).alias("crew"))
@@ -86,7 +86,7 @@ def match_details(league: League) -> DataFrame:
     """Every match with names, scores and its whole crew in any status, by referee id."""
     m = _with_names(league["matches"].withColumnRenamed("id", "match_id"), league)
     crew_rows = league["match_assignments"].join(
-        referee_people(league["users"]).select("referee_id", "name", "surname"), "referee_id"
+        referee_people(league["users"], "name", "surname").select("referee_id", "name", "surname"), "referee_id"
     )
     crew = crew_rows.groupBy("match_id").agg(
         F.sort_array(

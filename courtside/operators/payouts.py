@@ -111,7 +111,7 @@ def payout_history(league: League) -> DataFrame:
 def pending_payout_lines(league: League) -> DataFrame:
     p = _with_referee(league["payouts"].where(F.col("status") == "pending"), league)
     m = league["matches"].select(F.col("id").alias("match_id"), "match_start")
-    people = referee_people(league["users"]).select("referee_id", "name", "surname")
+    people = referee_people(league["users"], "name", "surname").select("referee_id", "name", "surname")
     return p.join(m, "match_id").join(people, "referee_id").select(
         F.col("id").alias("payout_id"), "referee_id", "name", "surname", "amount", "match_start"
     )
@@ -174,22 +174,30 @@ def monthly_payout_report(league: League, year: int, month: int) -> DataFrame:
 def monthly_payout_report_totals(league: League, year: int, month: int) -> DataFrame:
     """Per referee name, email, paid match count and sum, plus a grand-total row.
 
-    One rollup computes both levels in a single aggregation."""
+    The grand total is a global aggregate, so it is present (0 matches, 0.00)
+    even for a month with no paid payouts; both aggregates read the month's
+    payouts, which the pushed-down filter keeps small."""
     p = _with_referee(paid_in_month(league["payouts"], year, month), league)
-    agg = p.rollup("referee_id").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.sum("amount").cast(MONEY).alias("total"),
-        (F.grouping_id() == 1).alias("is_total"),
+    per_referee = p.groupBy("referee_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("amount").cast(MONEY).alias("total")
     )
-    people = referee_people(league["users"]).select("referee_id", "name", "surname", "email")
-    return agg.join(people, (agg["referee_id"] == people["referee_id"]) & ~agg["is_total"], "left").select(
-        agg["referee_id"],
-        people["name"],
-        people["surname"],
-        people["email"],
-        F.col("matches").cast("bigint").alias("matches"),
-        F.coalesce("total", F.lit(0).cast(MONEY)).cast(MONEY).alias("total"),
-        "is_total",
+    people = referee_people(league["users"], "name", "surname", "email").select("referee_id", "name", "surname", "email")
+    rows = per_referee.join(people, "referee_id", "left").select(
+        "referee_id", "name", "surname", "email", "matches", "total", F.lit(False).alias("is_total")
+    )
+    grand = p.agg(
+        F.count(F.lit(1)).alias("matches"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("total")
+    ).select(
+        F.lit(None).cast("bigint").alias("referee_id"),
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("surname"),
+        F.lit(None).cast("string").alias("email"),
+        "matches",
+        "total",
+        F.lit(True).alias("is_total"),
+    )
+    return rows.unionByName(grand).select(
+        "referee_id", "name", "surname", "email", F.col("matches").cast("bigint").alias("matches"), "total", "is_total"
     )
 
 

@@ -11,21 +11,19 @@ CONTACT = ("name", "surname", "email", "phone")
 ADDRESS_FIELDS = ("postcode", "city", "street", "street_number", "flat_number")
 
 
-def referee_people(users: DataFrame) -> DataFrame:
-    """One row per non-null referee id: the user with the lowest id holding it.
+PERSON_COLUMNS = ("name", "surname", "email", "phone", "address", "deleted_at", "role")
+
+
+def referee_people(users: DataFrame, *columns: str) -> DataFrame:
+    """One row per non-null referee id: the user with the lowest id holding it,
+    with ``user_id`` and the requested user columns (all by default).
 
     Referee ids are meant to be unique; the aggregate keeps lookups one-to-one
-    even when they are not, and runs as a partial plus final aggregate."""
-    row = F.struct(
-        F.col("id").alias("user_id"),
-        "name",
-        "surname",
-        "email",
-        "phone",
-        "address",
-        "deleted_at",
-        "role",
-    )
+    even when they are not, and runs as a partial plus final aggregate.  Only
+    the requested columns enter the aggregate, because the optimizer cannot
+    prune fields packed into its struct."""
+    wanted = columns or PERSON_COLUMNS
+    row = F.struct(F.col("id").alias("user_id"), *wanted)
     return (
         users.where(F.col("referee_id").isNotNull())
         .groupBy("referee_id")

@@ -84,7 +84,9 @@ def referee_licenses(league: League, kind: str | None = None) -> DataFrame:
     )
     if kind is not None:
         lic = lic.where(F.col("license_name") == kind)
-    people = referee_people(league["users"]).select("referee_id", "name", "surname", "email", "phone")
+    people = referee_people(league["users"], "name", "surname", "email", "phone").select(
+        "referee_id", "name", "surname", "email", "phone"
+    )
     return lic.join(people, "referee_id").select(
         "license_id",
         "referee_id",
@@ -127,7 +129,9 @@ def available_referees(league: League, start_date: str = "2026-06-15", end_date:
         .select("referee_id", F.to_date("match_start").alias("available_date"))
         .where(F.col("available_date").between(day(start_date), day(end_date)))
     )
-    active = referee_people(league["users"]).where(F.col("deleted_at").isNull()).select(
+    active = referee_people(league["users"], "name", "surname", "email", "phone", "deleted_at").where(
+        F.col("deleted_at").isNull()
+    ).select(
         "referee_id",
         F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("surname", F.lit("")).alias("surname"),

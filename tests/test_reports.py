@@ -54,3 +54,8 @@ def test_report_matches_sql_small(spark, sf_small, name):
 def test_report_matches_sql_odd_rows(spark, odd_dir, name):
     op, sql = CASES[name]
     assert_same(op(load_league(spark, odd_dir)), odd_dir, sql)
+
+
+def test_totals_report_has_a_grand_total_for_an_empty_month(spark, sf_small):
+    rows = payouts.monthly_payout_report_totals(load_league(spark, sf_small), 1999, 1).collect()
+    assert len(rows) == 1 and rows[0]["is_total"] and rows[0]["matches"] == 0 and rows[0]["total"] == 0
