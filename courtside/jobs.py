@@ -191,8 +191,16 @@ def _apply(spark: SparkSession, root: str, op, name: str) -> DataFrame:
 
 
 def write_result(result: Result, target: str) -> DataFrame:
-    """Changed tables and side outputs of one batch, written as a marked folder."""
-    tables = {t: result.league[t] for t in result.changed}
+    """One batch's changes and side outputs, written as a marked folder.
+
+    A table the batch only added rows to is written as those rows
+    (``<table>_added``); a table it updated is written whole."""
+    tables = {}
+    for t in result.changed:
+        if t in result.appended:
+            tables[f"{t}_added"] = result.appended[t]
+        else:
+            tables[t] = result.league[t]
     tables.update(result.extras)
     return write_tables(tables, target)
 

@@ -44,12 +44,17 @@ BODYLESS_ROUTES = ("DELETE /user/", "POST /user/logout")
 
 @dataclass
 class Result:
-    """Outcome per command, the league after the batch and side outputs."""
+    """Outcome per command, the league after the batch and side outputs.
+
+    ``changed`` names the tables the batch altered.  When a batch only adds
+    rows to a table, ``appended`` holds just those rows, so a writer can
+    store the new rows instead of rewriting the whole table."""
 
     outcomes: DataFrame
     league: League
     changed: tuple[str, ...] = ()
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -46,8 +46,11 @@ def add_teams(league: League, requests: DataFrame) -> Result:
     c = c.withColumn("team_id", F.when(F.col("outcome") == "applied", F.lit(base + 1) + F.col("request_id")))
     resolved = materialize(c.select("request_id", "name", "city", "outcome", "team_id"))
     new = resolved.where(F.col("outcome") == "applied").select(F.col("team_id").alias("id"), "name", "city")
-    teams = league["teams"].unionByName(conform(new, "teams"))
-    return Result(resolved.select("request_id", "outcome", "team_id"), league.replace(teams=teams), ("teams",))
+    added = conform(new, "teams")
+    teams = league["teams"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome", "team_id"), league.replace(teams=teams), ("teams",), appended={"teams": added}
+    )
 
 
 def add_venues(league: League, requests: DataFrame) -> Result:
@@ -77,8 +80,11 @@ def add_venues(league: League, requests: DataFrame) -> Result:
         )
     )
     new = resolved.where(F.col("outcome") == "applied").select(F.col("venue_id").alias("id"), "gym_name", "address")
-    venues = league["venues"].unionByName(conform(new, "venues"))
-    return Result(resolved.select("request_id", "outcome", "venue_id"), league.replace(venues=venues), ("venues",))
+    added = conform(new, "venues")
+    venues = league["venues"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome", "venue_id"), league.replace(venues=venues), ("venues",), appended={"venues": added}
+    )
 
 
 def _name_index(df: DataFrame, name_col: str, out: str) -> DataFrame:
@@ -150,8 +156,14 @@ def schedule_matches(league: League, requests: DataFrame) -> Result:
         F.lit(None).alias("home_team_points"),
         F.lit(None).alias("away_team_points"),
     )
-    matches = league["matches"].unionByName(conform(new, "matches"))
-    return Result(resolved.select("request_id", "outcome", "match_id"), league.replace(matches=matches), ("matches",))
+    added = conform(new, "matches")
+    matches = league["matches"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome", "match_id"),
+        league.replace(matches=matches),
+        ("matches",),
+        appended={"matches": added},
+    )
 
 
 def _match_state(league: League) -> DataFrame:
@@ -294,8 +306,14 @@ def assign_referees(league: League, requests: DataFrame) -> Result:
         F.col("role_code").alias("role"),
         F.lit("pending").alias("assignment_status"),
     )
-    a = league["match_assignments"].unionByName(conform(new, "match_assignments"))
-    return Result(resolved.select("request_id", "outcome"), league.replace(match_assignments=a), ("match_assignments",))
+    added = conform(new, "match_assignments")
+    a = league["match_assignments"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome"),
+        league.replace(match_assignments=a),
+        ("match_assignments",),
+        appended={"match_assignments": added},
+    )
 
 
 def respond_to_assignments(league: League, requests: DataFrame) -> Result:
@@ -419,4 +437,6 @@ def submit_scores(league: League, requests: DataFrame) -> Result:
         F.when(F.col("outcome") == "applied", F.coalesce("n", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("payouts_created"),
     )
     no_wage = settled.outcomes.where(F.col("outcome") == "no_wage")
-    return Result(outcomes, settled.league, ("matches", "payouts"), {"no_wage": no_wage})
+    return Result(
+        outcomes, settled.league, ("matches", "payouts"), {"no_wage": no_wage}, appended={"payouts": settled.appended["payouts"]}
+    )

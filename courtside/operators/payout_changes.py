@@ -38,8 +38,11 @@ def add_wage_versions(league: League, requests: DataFrame) -> Result:
         F.col("fee2").alias("fee"),
         F.to_date("as_of").alias("valid_from"),
     )
-    wages = league["wages"].unionByName(conform(new, "wages"))
-    return Result(resolved.select("request_id", "outcome", "wages_id"), league.replace(wages=wages), ("wages",))
+    added = conform(new, "wages")
+    wages = league["wages"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome", "wages_id"), league.replace(wages=wages), ("wages",), appended={"wages": added}
+    )
 
 
 def settle_matches(league: League, match_ids: DataFrame) -> Result:
@@ -77,8 +80,9 @@ def settle_matches(league: League, match_ids: DataFrame) -> Result:
         F.lit(None).alias("bank_transaction_id"),
         F.lit(None).alias("paid_at"),
     )
-    payouts = league["payouts"].unionByName(conform(new, "payouts"))
-    return Result(resolved, league.replace(payouts=payouts), ("payouts",))
+    added = conform(new, "payouts")
+    payouts = league["payouts"].unionByName(added)
+    return Result(resolved, league.replace(payouts=payouts), ("payouts",), appended={"payouts": added})
 
 
 def settle_all_completed(league: League) -> Result:

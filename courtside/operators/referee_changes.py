@@ -56,8 +56,11 @@ def add_licenses(league: League, requests: DataFrame) -> Result:
         F.to_date("as_of").alias("issued_at"),
         F.add_months(F.to_date("as_of"), 12).alias("expire_at"),
     )
-    licenses = league["licenses"].unionByName(conform(new, "licenses"))
-    return Result(resolved.select("request_id", "outcome"), league.replace(licenses=licenses), ("licenses",))
+    added = conform(new, "licenses")
+    licenses = league["licenses"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome"), league.replace(licenses=licenses), ("licenses",), appended={"licenses": added}
+    )
 
 
 def add_availability(league: League, requests: DataFrame) -> Result:
@@ -82,8 +85,14 @@ def add_availability(league: League, requests: DataFrame) -> Result:
         F.col("caller_referee").alias("referee_id"),
         "available_date",
     )
-    availability = league["availability"].unionByName(conform(new, "availability"))
-    return Result(resolved.select("request_id", "outcome"), league.replace(availability=availability), ("availability",))
+    added = conform(new, "availability")
+    availability = league["availability"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome"),
+        league.replace(availability=availability),
+        ("availability",),
+        appended={"availability": added},
+    )
 
 
 def remove_availability(league: League, requests: DataFrame) -> Result:
@@ -143,5 +152,11 @@ def add_reviews(league: League, requests: DataFrame) -> Result:
         F.col("as_of").alias("created_at"),
         F.col("caller").alias("created_by"),
     )
-    reviews = league["reviews"].unionByName(conform(new, "reviews"))
-    return Result(resolved.select("request_id", "outcome", "review_id"), league.replace(reviews=reviews), ("reviews",))
+    added = conform(new, "reviews")
+    reviews = league["reviews"].unionByName(added)
+    return Result(
+        resolved.select("request_id", "outcome", "review_id"),
+        league.replace(reviews=reviews),
+        ("reviews",),
+        appended={"reviews": added},
+    )
