@@ -110,8 +110,9 @@ def command_batch(
     """Commands of the given routes, one per request id, with their checks.
 
     ``requests`` is the raw log or a ``ParsedLog``.  Columns: request_id,
-    as_of, route, caller, pre (the first failed check or null) and the
-    payload's typed fields (bodyless routes have none)."""
+    as_of, route, caller, pre (the first failed check or null), digest (of
+    the session token) and the payload's typed fields (bodyless routes have
+    none)."""
     routes = list(routes)
     body_routes = [r for r in routes if r in ROUTES]
     if body_routes:
@@ -124,7 +125,7 @@ def command_batch(
         base = parsed.select(
             "request_id",
             "received_at",
-            "token",
+            F.col("token").alias("session_token"),
             "route",
             F.split(F.col("route"), " ", 2)[1].alias("path"),
             "check",
@@ -139,7 +140,7 @@ def command_batch(
             raw.select(
                 "request_id",
                 "received_at",
-                "token",
+                F.col("token").alias("session_token"),
                 "route",
                 F.split(F.col("route"), " ", 2)[1].alias("path"),
                 F.lit("ok").alias("check"),
@@ -154,7 +155,9 @@ def command_batch(
             )
         else:
             tokens = requests.where(route_filter(routes)).select("token")
-        v = request_verdicts(base.select("request_id", "received_at", "path", "token"), league, tokens=tokens).select(
+        v = request_verdicts(
+            base.select("request_id", "received_at", "path", F.col("session_token").alias("token")), league, tokens=tokens
+        ).select(
             "request_id", "verdict", F.col("user_id").alias("caller")
         )
         checked = base.join(v, "request_id")
@@ -164,8 +167,8 @@ def command_batch(
     return (
         checked.withColumn("pre", pre)
         .withColumn("as_of", F.col("received_at"))
-        .withColumn("digest", token_digest(F.col("token")))
-        .drop("check", "verdict", "token", "path", "received_at")
+        .withColumn("digest", token_digest(F.col("session_token")))
+        .drop("check", "verdict", "session_token", "path", "received_at")
     )
 
 

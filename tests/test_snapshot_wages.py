@@ -87,3 +87,17 @@ def test_wage_lookup_paths_agree_on_data(spark, monkeypatch):
     b = payouts.applicable_wages(league)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where(F.col("wages_id").isNotNull()).count() > 0
+
+
+def test_export_json_keeps_nulls(spark):
+    import json
+
+    from courtside.sources.export import export_json
+
+    target = os.path.join(tempfile.mkdtemp(prefix="json-test-"), "out")
+    # Made-up outcome rows for the test.
+    df = spark.createDataFrame([(1, "applied", None), (2, "conflict", None)], "request_id bigint, outcome string, team_id bigint")
+    export_json(df, target)
+    lines = [json.loads(x) for f in sorted(os.listdir(target)) if f.endswith(".json") for x in open(os.path.join(target, f))]
+    assert sorted(r["request_id"] for r in lines) == [1, 2]
+    assert all("team_id" in r and r["team_id"] is None for r in lines)
