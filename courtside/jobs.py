@@ -21,6 +21,7 @@ from courtside.operators import (
     payout_changes,
     payouts,
     quality,
+    reconciliation,
     referee_changes,
     referees,
 )
@@ -389,3 +390,13 @@ def apply_command_stream(spark: SparkSession, root: str) -> DataFrame:
 def referee_reviews_flat(spark: SparkSession, root: str) -> DataFrame:
     """Every review as one row with its referee: the unbounded form of referee_reviews."""
     return referees.referee_reviews_flat(load_league(spark, root))
+
+
+def crew_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming scheduled matches short of one crew chief and two umpires."""
+    return reconciliation.crew_gaps(load_league(spark, root), DEFAULT_AS_OF)
+
+
+def payout_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Payouts that disagree with assignments, wages or each other, and missing ones."""
+    return reconciliation.payout_exceptions(load_league(spark, root))
