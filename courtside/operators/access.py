@@ -119,5 +119,7 @@ def touch_sessions(auth_tokens: DataFrame, verdicts: DataFrame) -> DataFrame:
 def access_audit(league: League, requests: DataFrame, split_hot_tokens: bool = True) -> tuple[DataFrame, DataFrame]:
     """(verdict per distinct request id, auth_tokens with updated last use)."""
     req = dedupe_requests(requests.select("request_id", "received_at", "path", "token"))
-    v = request_verdicts(req, league, split_hot_tokens)
+    # Hot tokens are counted on the raw token column: no dedupe is needed for
+    # a share estimate, and the count skips the shuffle.
+    v = request_verdicts(req, league, split_hot_tokens, tokens=requests.select("token"))
     return v.select("request_id", "verdict", "user_id"), touch_sessions(league["auth_tokens"], v)
