@@ -35,7 +35,7 @@ from courtside.operators.ingest import (
     with_validation,
 )
 from courtside.schema import SCHEMAS
-from courtside.session import checkpoint_dir
+from courtside.session import new_work_path
 from courtside.sources.league import League
 
 # Routes whose requests carry no body; they skip ingest and value rules.
@@ -58,13 +58,17 @@ class Result:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+    """Save ``df`` as Parquet under the checkpoint folder and read it back,
+    cutting its lineage.
 
     Outcomes and new tables are both derived from the resolved batch; saving
     it once keeps the log from being parsed again for each output, and a lost
-    executor recomputes from the saved copy, not from the raw log."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    executor recomputes from the saved copy, not from the raw log.  A Parquet
+    write computes the plan once (an RDD checkpoint computes it twice unless
+    cached) and later reads get column pruning and vectorised scans."""
+    path = new_work_path(df.sparkSession, "saved")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def next_id_base(*columns: DataFrame) -> int:
@@ -164,7 +168,10 @@ def command_batch(
     pre = F.when(F.col("check") != "ok", F.col("check")).when(
         F.col("verdict").isin("unauthorized", "forbidden"), F.col("verdict")
     )
-    return (
+    # Saved once: the guards join the batch with itself and with the tables,
+    # and without the cut every one of those plans would carry (and re-analyse)
+    # the whole parse of the log.
+    return materialize(
         checked.withColumn("pre", pre)
         .withColumn("as_of", F.col("received_at"))
         .withColumn("digest", token_digest(F.col("session_token")))
