@@ -194,11 +194,6 @@ def first_per_key(df: DataFrame, eligible: Column, keys: list[str], order: str =
     return df.join(firsts, order, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def last_per_key(df: DataFrame, eligible: Column, keys: list[str], order: str = "request_id", name: str = "is_last") -> DataFrame:
-    lasts = df.where(eligible).groupBy(*keys).agg(F.max(order).alias(order)).select(order, F.lit(True).alias(name))
-    return df.join(lasts, order, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def first_failure(*checks: tuple[Column, str]) -> Column:
     """The reason of the first check whose condition holds, else null."""
     out = None
@@ -234,10 +229,6 @@ def licensed_on(expiry: str, as_of: str = "as_of") -> Column:
     return F.coalesce(F.col(expiry) >= F.to_date(F.col(as_of)), F.lit(False))
 
 
-def ids_frame(spark, ids: Iterable[int], name: str) -> DataFrame:
-    return spark.createDataFrame([(int(i),) for i in ids], f"{name} bigint")
-
-
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Columns of ``table`` in declared order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from courtside.functions.columns import HEX_TEXT, iso_date, rfc3339_utc
 from courtside.schema import MATCH_LEVELS, MAX_BODY_BYTES
@@ -102,13 +101,6 @@ ROUTES: dict[str, tuple[Field, ...]] = {
 
 # Fields of one bank confirmation and their JSON kinds; none is required.
 CONFIRMATION_FIELDS = (("payout_id", "int"), ("bank_transaction_id", "str"), ("status", "str"))
-CONFIRMATION = T.StructType(
-    [
-        T.StructField("payout_id", T.LongType()),
-        T.StructField("bank_transaction_id", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
 
 SPARK_TYPE = {
     "str": "string",
@@ -301,13 +293,6 @@ def typed_fields(*routes: str) -> list[Column]:
     return list(cols.values())
 
 
-def typed_commands(parsed: DataFrame, route: str) -> DataFrame:
-    """Ingest-ok requests of one route with their payload as typed columns."""
-    return parsed.where((F.col("route") == route) & (F.col("outcome") == "ok")).select(
-        "request_id", "received_at", F.col("token").alias("session_token"), *typed_fields(route)
-    )
-
-
 def all_typed_commands(parsed: DataFrame) -> DataFrame:
     """Ingest-ok requests of every route with their payload as typed columns
     (fields a route lacks are null) and a ``route_key`` fit for partitioning."""

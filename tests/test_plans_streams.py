@@ -59,10 +59,6 @@ def _split_log(spark, root, parts):
     return folder
 
 
-def _stream_source(folder):
-    return folder
-
-
 def test_confirmation_stream_equals_batch_and_restart_changes_nothing(spark):
     root = os.path.join(data_root(), "sf0.01")
     league = load_league(spark, root)
