@@ -81,3 +81,58 @@ def test_score_stream_equals_batch(spark):
     state = os.path.join(tempfile.mkdtemp(prefix="stream-state-"), "s")
     out = feeds.stream_score_feed(spark, root, league, state, file_pattern="requests.parquet")
     assert _same(out.select("request_id", "outcome", "match_id", "payouts_created"), batch.outcomes)
+
+
+def _made_up_log_in_files(folder: str, parts: int) -> str:
+    """The made-up log written as consecutive request-id ranges, one file
+    each, with increasing modification times so the stream reads them in
+    order.  The last file repeats a row of the first (a redelivery)."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests import fixtures
+
+    rows = sorted(fixtures.requests(), key=lambda r: r["request_id"])
+    size = len(rows) // parts + 1
+    src = os.path.join(folder, "log")
+    os.makedirs(src)
+    for i in range(parts):
+        piece = rows[i * size : (i + 1) * size]
+        if i == parts - 1:
+            piece = piece + [rows[0]]
+        path = os.path.join(src, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist(piece, schema=fixtures.SCHEMAS["requests"]), path)
+        os.utime(path, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    return src
+
+
+def test_score_stream_over_several_batches_equals_batch(spark):
+    from tests import fixtures
+
+    root = fixtures.write()
+    league = load_league(spark, root)
+    batch = match_changes.submit_scores(league, load_requests(spark, root))
+    src = _made_up_log_in_files(tempfile.mkdtemp(prefix="stream-src-"), 3)
+    state = os.path.join(tempfile.mkdtemp(prefix="stream-state-"), "s")
+    out = feeds.stream_score_feed(spark, src, league, state, files_per_trigger=1)
+    assert _same(out.select("request_id", "outcome", "match_id", "payouts_created"), batch.outcomes)
+    assert batch.outcomes.where(F.col("outcome") == "applied").count() == 2
+    again = feeds.stream_score_feed(spark, src, league, state, files_per_trigger=1)
+    assert _same(again, out)
+
+
+def test_replay_gives_one_outcome_per_command_and_a_clean_audit(spark):
+    from courtside.operators.quality import constraint_audit
+    from courtside.plans.replay import replay_request_log
+    from tests import fixtures
+
+    root = fixtures.write()
+    league, outcomes = replay_request_log(load_league(spark, root), load_requests(spark, root))
+    assert outcomes.count() == outcomes.select("request_id").distinct().count()
+    assert constraint_audit(league).where(~F.col("constraint").endswith("_fk")).count() == 0
+    kinds = {r["kind"] for r in outcomes.where(F.col("outcome") == "applied").collect()}
+    assert {"register_users", "submit_scores", "deactivate_users"} <= kinds
+    # The admin applies to referee early in the log, so by the time payouts
+    # are sent the session belongs to a referee and admin routes are refused.
+    sends = {r["outcome"] for r in outcomes.where(F.col("kind") == "send_payouts").collect()}
+    assert sends == {"forbidden"}
