@@ -3,7 +3,7 @@ their times and statuses, assignments and responses, and score submission."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import folded, rfc3339_utc, role_code
@@ -23,6 +23,7 @@ from courtside.operators.commands import (
     set_pair_status,
 )
 from courtside.operators.payout_changes import settle_matches
+from courtside.operators.skew import segmented_lag
 from courtside.schema import ADDRESS
 from courtside.sources.league import League
 
@@ -183,7 +184,8 @@ def reschedule_matches(league: League, requests: DataFrame) -> Result:
     ``not_found``; the last applied command per match wins.
 
     The current times before a command are those of the previous eligible
-    command for the same match, found with ``lag`` over the match's commands."""
+    command for the same match (``segmented_lag``, which stays spread out
+    when one match has very many commands)."""
     cmds = command_batch(requests, league, ["POST /admin/match/reschedule"])
     c = (
         cmds.withColumn("new_start", rfc3339_utc("match_start"))
@@ -192,12 +194,16 @@ def reschedule_matches(league: League, requests: DataFrame) -> Result:
         .join(_match_state(league), "match_id", "left")
     )
     eligible = F.col("pre").isNull() & (F.col("match_status") == "scheduled")
-    e = c.where(eligible)
-    w = Window.partitionBy("match_id").orderBy("request_id")
+    e = segmented_lag(
+        c.where(eligible).select("request_id", "match_id", "new_start", "new_end", "cur_start", "cur_end"),
+        "match_id",
+        "request_id",
+        ["new_start", "new_end"],
+    )
     e = e.select(
         "request_id",
-        F.coalesce(F.lag("new_start").over(w), F.col("cur_start")).alias("before_start"),
-        F.coalesce(F.lag("new_end").over(w), F.col("cur_end")).alias("before_end"),
+        F.coalesce(F.col("prev_new_start"), F.col("cur_start")).alias("before_start"),
+        F.coalesce(F.col("prev_new_end"), F.col("cur_end")).alias("before_end"),
     )
     c = c.join(e, "request_id", "left")
     same = (F.col("before_start") == F.col("new_start")) & (F.col("before_end") == F.col("new_end"))

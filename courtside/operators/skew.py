@@ -10,7 +10,7 @@ once per bucket.  Cold keys join as usual.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot when it holds more than this share of the rows (and at least
@@ -63,3 +63,33 @@ def salted_join(
         ),
     )
     return big_t.drop("_hot").join(small_t.drop("_hot"), keys + ["_salt"], how).drop("_salt")
+
+
+# Width, in order values, of the ranges a segmented lag works in.
+LAG_RANGE = 1_000_000
+
+
+def segmented_lag(df: DataFrame, key: str, order: str, cols: list[str], width: int = LAG_RANGE) -> DataFrame:
+    """Add ``prev_<col>``: the value of ``col`` on the previous row of the same
+    ``key`` by ``order`` (an integer), or null on the key's first row.
+
+    A window over ``key`` alone would put all rows of a hot key in one task.
+    Here rows are cut into ``order`` ranges of ``width``: the lag is taken
+    within each (key, range), and the first row of a range takes the last row
+    of the key's previous non-empty range, found over one aggregated row per
+    range.  The per-row window and the join are keyed by (key, range), so a
+    hot key is spread over as many tasks as it has ranges; only the carry step
+    sees a whole key, and then only one aggregated row per range."""
+    seg = F.floor(F.col(order) / F.lit(width)).cast("bigint")
+    d = df.withColumn("_seg", seg)
+    inner = Window.partitionBy(key, "_seg").orderBy(order)
+    for c in cols:
+        d = d.withColumn(f"_in_{c}", F.lag(c).over(inner))
+    d = d.withColumn("_first", F.row_number().over(inner) == 1)
+    tails = d.groupBy(key, "_seg").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_tail"))
+    across = Window.partitionBy(key).orderBy("_seg")
+    carry = tails.select(key, "_seg", F.lag("_tail").over(across).alias("_carry"))
+    d = d.join(carry, [key, "_seg"], "left")
+    for c in cols:
+        d = d.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}")))
+    return d.drop("_seg", "_first", "_carry", *[f"_in_{c}" for c in cols])

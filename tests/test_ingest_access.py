@@ -131,3 +131,15 @@ def test_hot_token_split_gives_same_verdicts(spark, monkeypatch):
     monkeypatch.setattr(access, "hot_keys", lambda df, keys: skew.hot_keys(df, keys, share=0.0, min_rows=5))
     split = access.access_audit(league, req, split_hot_tokens=True)[0]
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_segmented_lag_matches_a_plain_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Made-up rows: one key holds most of them and spans many ranges.
+    rows = [(1 if i % 4 else 2 + i % 3, i * 7, i % 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v int")
+    got = skew.segmented_lag(df, "k", "o", ["v"], width=50).select("k", "o", "prev_v")
+    want = df.select("k", "o", F.lag("v").over(Window.partitionBy("k").orderBy("o")).alias("prev_v"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
