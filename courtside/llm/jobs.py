@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import language, packing, simhash, tokens
+from courtside.llm import decontaminate, language, packing, simhash, tokens, toxicity, urls
 from courtside.operators.commands import new_work_path
 
 
@@ -54,3 +54,36 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     pieces = packing.pack_sequences(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four folds of five."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the items they leak."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Longest fitting rule wins; hosts include their subdomains.
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each crawled page, by URL rules and host reputation."""
+    listed = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES))
+    rules = spark.range(1).select(F.inline(listed))
+    return urls.filter_urls(_table(spark, folder, "pages"), rules)
