@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, language, packing, simhash, tokens, toxicity, urls
+from courtside.llm import decontaminate, language, neighbours, packing, simhash, tokens, toxicity, urls
 from courtside.operators.commands import new_work_path
 
 
@@ -87,3 +87,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES))
     rules = spark.range(1).select(F.inline(listed))
     return urls.filter_urls(_table(spark, folder, "pages"), rules)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
