@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, language, neighbours, packing, simhash, tokens, toxicity, urls
+from courtside.llm import decontaminate, language, neighbours, packing, passages, simhash, tokens, toxicity, urls
 from courtside.operators.commands import new_work_path
 
 
@@ -92,3 +92,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest rows of every hundredth embedding."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    found = passages.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
