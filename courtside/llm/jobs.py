@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, language, neighbours, packing, passages, simhash, tokens, toxicity, urls
+from courtside.llm import decontaminate, language, model, neighbours, packing, passages, simhash, tokens, toxicity, urls
 from courtside.operators.commands import new_work_path
 
 
@@ -98,3 +98,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of the rest."""
     found = passages.remove_repeats(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10-probability of every document under a language model learned from
+    nine folds of ten, and under word frequencies alone."""
+    held_out = _fold(10) == 0
+    scores = model.score_texts_of(_table(spark, folder, "documents"), ~held_out, _tokenizer("word_bpe_49k.json"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
