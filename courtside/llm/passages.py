@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.llm.batches import binary_column, text_bytes, whole_groups
 from courtside.llm.suffixes import common_prefixes, suffix_array
@@ -126,6 +127,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _context_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(batch["marks"].is_valid())
         anchors, ids, places, found = [], [], [], []
         for doc_id, text, marks in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["marks"], strict=True):
             fields = marks.values
@@ -234,29 +236,33 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(text) - len(kept[-1]))
             spans.append([{"start": a, "stop": b} for a, b in joined])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, _SPANS), binary_column(kept)],
-            names=["doc_id", "n_bytes", "n_removed", "spans", "kept"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, _SPANS), binary_column(kept), batch["carried"]],
+            names=["doc_id", "n_bytes", "n_removed", "spans", "kept", "carried"],
         )
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, spans, kept) of every row of ``docs``
-    (doc_id, text): the bytes of the text, how many were removed, where, and the
-    bytes left.  A null text is empty, and texts under 100 bytes are kept whole.
-    Of equal texts the one with the smallest doc_id stays."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    contexts = texts.mapInArrow(_contexts, "anchor long, context long, doc_id long, place long")
+def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, spans, kept, carried) of every row of
+    ``docs`` (doc_id, text): the bytes of the text, how many were removed, where,
+    and the bytes left.  A null text is empty, and texts under 100 bytes are kept
+    whole.  Of equal texts the one with the smallest doc_id stays.  ``carried``
+    holds the columns named in ``carry``, which saves a join with ``docs``."""
+    carried = F.struct(*carry) if carry else F.lit(None).cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", carried.alias("carried"))
+    contexts = texts.select("doc_id", "text").mapInArrow(_contexts, "anchor long, context long, doc_id long, place long")
     marks = materialize(
         contexts.repartition("anchor")
         .sortWithinPartitions("anchor", "context", "doc_id", "place")
         .mapInArrow(_repeated, "anchor long, doc_id long, place long, whole boolean")
     )
     asked = marks.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("marks"))
+    # Both joins with the texts are left joins over the same columns, so that
+    # Spark shuffles the texts once and reads that shuffle twice.
     compared = (
-        texts.join(asked, "doc_id")
+        texts.join(asked, "doc_id", "left")
         .mapInArrow(_context_texts, "anchor long, doc_id long, place long, text binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -265,9 +271,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     start = F.shiftright("place", 14)
     copies = marks.where("whole").select("doc_id", start.alias("start"), (start + F.col("place").bitwiseAND(F.lit(127)) + WINDOW - 1).alias("stop"))
     spans = copies.unionByName(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        _removed, "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
-    )
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary")
+    return texts.join(spans, "doc_id", "left").mapInArrow(_removed, schema.add("carried", texts.schema["carried"].dataType))
 
 
 def kept_text(kept: Column) -> Column:
