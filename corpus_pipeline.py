@@ -33,11 +33,12 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier; documents of which
     nothing is left go."""
-    cut = passages.remove_repeats(docs).select("doc_id", "n_removed", passages.kept_text(F.col("kept")).alias("left_text"))
-    joined = docs.join(cut, "doc_id").where((F.col("n_removed") == 0) | (F.trim("left_text") != ""))
-    text = F.when(F.col("n_removed") > 0, F.col("left_text")).otherwise(F.col("text"))
-    columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*(columns[c].alias(c) if c in columns else docs[c] for c in docs.columns))
+    others = [c for c in docs.columns if c != "text"]
+    cut = passages.remove_repeats(docs, others).where((F.col("n_removed") == 0) | (F.trim(passages.kept_text(F.col("kept"))) != ""))
+    columns = {c: F.col("carried")[c] for c in others} | {"text": passages.kept_text(F.col("kept"))}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
