@@ -25,7 +25,7 @@ TRAINING_TEXTS = 20_000
 #: Terms in fewer training texts than this say nothing.
 MIN_TEXTS = 5
 PRIOR_TEXTS = 50
-EPOCHS, BATCH, RATE, DECAY = 12, 256, 0.1, 1e-4
+EPOCHS, BATCH, RATE, DECAY = 12, 64, 0.1, 1e-4
 
 _TERM = re.compile(r"[^\W_]+")
 _KNOWN_TERMS = 300_000
