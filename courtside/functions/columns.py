@@ -63,7 +63,7 @@ def license_code(name: Column | str) -> Column:
     return expr
 
 
-HEX_TEXT = r"^([0-9a-fA-F]{2})*$"
+HEX_TEXT = r"^([0-9a-fA-F]{2})*\z"
 
 
 def token_digest(token: Column | str) -> Column:
@@ -74,7 +74,7 @@ def token_digest(token: Column | str) -> Column:
     return F.when(token.rlike(HEX_TEXT), F.sha2(F.unhex(token), 256))
 
 
-RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def rfc3339_utc(text: Column | str) -> Column:
@@ -89,7 +89,7 @@ def rfc3339_utc(text: Column | str) -> Column:
 
     secs = F.regexp_extract(text, r"^.{17}(\d{2}(\.\d+)?)", 1).cast("decimal(16,6)")
     local = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
-    offset = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
+    offset = F.regexp_extract(text, r"([+-]\d{2}:\d{2})\z", 1)
     offset_min = F.when(offset == "", F.lit(0)).otherwise(
         (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
         * F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
@@ -97,7 +97,7 @@ def rfc3339_utc(text: Column | str) -> Column:
     return F.when(text.rlike(RFC3339), F.timestamp_add("MINUTE", -offset_min, local))
 
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def iso_date(text: Column | str) -> Column:

@@ -33,7 +33,7 @@ from courtside.operators.commands import Result, materialize
 from courtside.operators.ingest import all_typed_commands, parse_requests, quarantined
 from courtside.schema import DEFAULT_AS_OF
 from courtside.session import new_work_path
-from courtside.sources.league import League, load_league, load_requests
+from courtside.sources.league import League, load_league, load_requests, table_path
 from courtside.sources.league import load_league_snapshot as _load_snapshot
 from courtside.sources.snapshot import write_tables
 
@@ -369,22 +369,22 @@ def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
     return outcomes
 
 
-def stream_score_feed(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.stream_score_feed(
-        spark, root, load_league(spark, root), new_work_path(spark, "score_stream"), file_pattern="requests.parquet"
-    )
+def stream_score_feed(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Started again with the same ``state_dir``, it goes on behind the batches it applied."""
+    state = state_dir or new_work_path(spark, "score_stream")
+    return feeds.stream_score_feed(spark, table_path(root, "requests"), load_league(spark, root), state)
 
 
-def stream_bank_confirmations(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.stream_bank_confirmations(
-        spark, root, load_league(spark, root), new_work_path(spark, "confirmation_stream"), file_pattern="requests.parquet"
-    )
+def stream_bank_confirmations(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Started again with the same ``state_dir``, it goes on behind the batches it applied."""
+    state = state_dir or new_work_path(spark, "confirmation_stream")
+    return feeds.stream_bank_confirmations(spark, table_path(root, "requests"), load_league(spark, root), state)
 
 
-def apply_command_stream(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.apply_command_stream(
-        spark, root, load_league(spark, root), new_work_path(spark, "command_stream"), file_pattern="requests.parquet"
-    )
+def apply_command_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Started again with the same ``state_dir``, it goes on behind the batches it applied."""
+    state = state_dir or new_work_path(spark, "command_stream")
+    return feeds.apply_command_stream(spark, table_path(root, "requests"), load_league(spark, root), state)
 
 
 def referee_reviews_flat(spark: SparkSession, root: str) -> DataFrame:

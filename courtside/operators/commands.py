@@ -162,7 +162,11 @@ def command_batch(
         v = request_verdicts(
             base.select("request_id", "received_at", "path", F.col("session_token").alias("token")), league, tokens=tokens
         ).select(
-            "request_id", "verdict", F.col("user_id").alias("caller")
+            "request_id",
+            "verdict",
+            # A request without a user gets a key of its own that matches none, so
+            # that joins on the caller spread these rows instead of piling up nulls.
+            F.coalesce("user_id", -1 - F.col("request_id")).alias("caller"),
         )
         checked = base.join(v, "request_id")
     pre = F.when(F.col("check") != "ok", F.col("check")).when(

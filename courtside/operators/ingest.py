@@ -212,21 +212,28 @@ def parse_requests(requests: DataFrame, routes: list[str] | None = None) -> Data
     are generic map operations driven by a constant per-route configuration,
     so the expression does not grow with the number of routes."""
     names = list(ROUTES) if routes is None else routes
+    # An object may repeat a key, whatever the caller's session says.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     req = dedupe_requests(
         requests.where(route_filter(names)).select("request_id", "received_at", "method", "path", "token", "body")
     )
     body = F.col("body")
     too_large = F.octet_length(body) > MAX_BODY_BYTES
     trimmed = F.trim(body, F.lit(" \t\r\n"))
-    parsed = F.when(~too_large & trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(body))
+    # The parser stops behind the first value.  As the first element of an array
+    # that the request id closes, a body with anything behind its object fails.
+    closed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.col("request_id").cast("string"), F.lit("]")))
+    parsed = F.when(~too_large & trimmed.startswith("{") & trimmed.endswith("}"), closed)
+    whole = F.try_variant_get("closed", "$[1]", "bigint") == F.col("request_id")
     req = req.select(
         "request_id",
         "received_at",
         "token",
         route_of(F.col("method"), F.col("path")).alias("route"),
         F.coalesce(too_large, F.lit(False)).alias("too_large"),
-        parsed.alias("payload"),
+        parsed.alias("closed"),
     ).where(F.col("route").isin(names))
+    req = req.withColumn("payload", F.when(whole, F.try_variant_get("closed", "$[0]", "variant"))).drop("closed")
     fields_of = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
     req = req.select("*", fields_of.alias("fields"), F.element_at(_route_config(), F.col("route")).alias("cfg"))
     req = req.select("*", F.transform_values("fields", lambda k, v: F.schema_of_variant(v)).alias("ftypes"))
@@ -339,7 +346,7 @@ def _rule_reason(route: Column) -> Column:
         F.when(route.isin("POST /register/", "POST /forgotPassword/") & ~_get("email").rlike(EMAIL), "invalid_email")
         .when((route == "POST /admin/venues") & postcode_bad, "invalid_payload")
         .when((route == "POST /user/rate") & ~_get("rating", "int").between(1, 5), "invalid_payload")
-        .when((route == "POST /admin/wages") & (_get("fee", "float") < 0), "invalid_payload")
+        .when((route == "POST /admin/wages") & (F.try_variant_get(F.col("payload"), "$.fee", "double") < 0), "invalid_payload")
         .when(route.isin("POST /admin/wages", "POST /admin/matches") & level_bad, "invalid_payload")
         .when(route.isin("POST /admin/matches", "POST /admin/match/reschedule") & times_bad, "invalid_payload")
         .when(

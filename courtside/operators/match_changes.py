@@ -27,6 +27,9 @@ from courtside.operators.skew import segmented_lag
 from courtside.schema import ADDRESS
 from courtside.sources.league import League
 
+# Largest value of the tables' 32-bit point columns.
+MOST_POINTS = 2**31 - 1
+
 
 def add_teams(league: League, requests: DataFrame) -> Result:
     """New teams; a (name, city) pair already stored or created earlier in the
@@ -392,9 +395,11 @@ def submit_scores(league: League, requests: DataFrame) -> Result:
     """Final scores from crew chiefs.  ``forbidden`` unless the caller holds a
     valid licence, has an accepted crew-chief assignment to the match and the
     match has ended; ``not_found`` when it is already completed (cancelled ones
-    can complete).  The first valid submission per match stores the points,
+    can complete).  Points that the matches table cannot hold are
+    ``invalid_payload``.  The first valid submission per match stores the points,
     completes the match and settles it into pending payouts."""
     cmds = command_batch(requests, league, ["POST /referee/match/score"])
+    too_many = F.greatest(F.abs("home_team_points"), F.abs("away_team_points")) > MOST_POINTS
     chiefs = (
         league["match_assignments"]
         .where((F.col("assignment_status") == "accepted") & (F.col("role") == 1))
@@ -411,8 +416,8 @@ def submit_scores(league: League, requests: DataFrame) -> Result:
     allowed = licensed_on("caller_referee_expiry") & F.col("is_chief").isNotNull() & F.coalesce(
         F.col("cur_end") <= F.col("as_of"), F.lit(False)
     )
-    c = first_per_key(c, F.col("pre").isNull() & allowed & (F.col("match_status") != "completed"), ["match_id"])
-    c = c.withColumn("outcome", outcome((~allowed, "forbidden"), (~F.col("is_first"), "not_found")))
+    c = first_per_key(c, F.col("pre").isNull() & ~too_many & allowed & (F.col("match_status") != "completed"), ["match_id"])
+    c = c.withColumn("outcome", outcome((too_many, "invalid_payload"), (~allowed, "forbidden"), (~F.col("is_first"), "not_found")))
     resolved = materialize(c.select("request_id", "match_id", "home_team_points", "away_team_points", "outcome"))
     applied = resolved.where(F.col("outcome") == "applied")
     scored = applied.select(

@@ -5,78 +5,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.people import referee_people
 from courtside.sources.league import League
 
-# Largest number of wage versions that is shipped whole to every task.  A fee
-# schedule holds a handful of rows per (level, role); above this bound the
-# lookup switches to a day-keyed shuffle join.
-WAGE_BROADCAST_LIMIT = 200_000
-
 MONEY = "decimal(20,2)"
 
 
-def wage_intervals(wages: DataFrame) -> DataFrame:
-    """Each wage version with the date its successor takes over (null for the last).
-
-    Two versions on one day: the highest id wins."""
-    per_day = (
-        wages.groupBy("match_level", "role_in_match", "valid_from")
-        .agg(F.max_by(F.struct(F.col("id").alias("wages_id"), "fee"), F.col("id")).alias("w"))
-        .select("match_level", "role_in_match", "valid_from", "w.wages_id", "w.fee")
-    )
-    nxt = Window.partitionBy("match_level", "role_in_match").orderBy("valid_from")
-    return per_day.withColumn("valid_to", F.lead("valid_from").over(nxt))
-
-
 def lookup_wages(items: DataFrame, wages: DataFrame) -> DataFrame:
     """As-of join: for rows with ``level``, ``role`` and ``match_day``, add the
     ``wages_id`` and ``fee`` of the latest version with ``valid_from <= match_day``.
-
-    Versions become validity intervals.  When their count is within
-    ``WAGE_BROADCAST_LIMIT`` they are broadcast and matched by (level, role)
-    plus the range test; otherwise every interval is spread over the days the
-    items span and joined on (level, role, day) with a shuffle, so no key
-    holds a whole level."""
-    iv = wage_intervals(wages)
-    n_versions = iv.count()
-    if n_versions <= WAGE_BROADCAST_LIMIT:
-        right = F.broadcast(
-            iv.select(
-                F.col("match_level").alias("w_level"),
-                F.col("role_in_match").alias("w_role"),
-                "valid_from",
-                "valid_to",
-                "wages_id",
-                "fee",
-            )
-        )
-        cond = (
-            (F.col("level") == F.col("w_level"))
-            & (F.col("role") == F.col("w_role"))
-            & (F.col("match_day") >= F.col("valid_from"))
-            & (F.col("valid_to").isNull() | (F.col("match_day") < F.col("valid_to")))
-        )
-        return items.join(right, cond, "left").drop("w_level", "w_role", "valid_from", "valid_to")
-    last_day = items.agg(F.max("match_day")).first()[0]
-    if last_day is None:
-        return items.withColumn("wages_id", F.lit(None).cast("bigint")).withColumn("fee", F.lit(None).cast("decimal(10,2)"))
-    days = iv.where(F.col("valid_from") <= F.lit(last_day)).select(
-        F.col("match_level").alias("level"),
-        F.col("role_in_match").alias("role"),
-        F.explode(
-            F.sequence(
-                "valid_from",
-                F.least(F.coalesce(F.date_sub("valid_to", 1), F.lit(last_day)), F.lit(last_day)),
-            )
-        ).alias("match_day"),
-        "wages_id",
-        "fee",
+    Two versions on one day: the highest id wins.
+
+    The version is found once for each distinct (level, role, day) and joined
+    back on those three, so neither a busy level nor a long fee history makes
+    the lookup grow with the number of items."""
+    asked = items.select("level", "role", "match_day").distinct()
+    versions = wages.select(F.col("match_level").alias("level"), F.col("role_in_match").alias("role"), "valid_from", F.col("id").alias("wages_id"), "fee")
+    found = (
+        asked.join(versions, ["level", "role"])
+        .where(F.col("valid_from") <= F.col("match_day"))
+        .groupBy("level", "role", "match_day")
+        .agg(F.max_by(F.struct("wages_id", "fee"), F.struct("valid_from", "wages_id")).alias("w"))
+        .select("level", "role", "match_day", "w.wages_id", "w.fee")
     )
-    return items.join(days, ["level", "role", "match_day"], "left")
+    return items.join(found, ["level", "role", "match_day"], "left")
 
 
 def applicable_wages(league: League, assignments: DataFrame | None = None) -> DataFrame:

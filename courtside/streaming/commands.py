@@ -45,6 +45,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile())
+
+
 def completed_batches(spark: SparkSession, state_dir: str) -> dict[int, str]:
     """batch id -> folder of its completed attempt."""
     root = f"{state_dir.rstrip('/')}/batches"
@@ -76,15 +81,16 @@ def start_command_stream(
     tables: tuple[str, ...],
     files_per_trigger: int = 1,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet files in folder ``source`` (only those
-    matching ``file_pattern`` when given); ``apply`` maps (league, micro-batch
+    """Start the stream over ``source``, one Parquet file or a folder of them;
+    ``apply`` maps (league, micro-batch
     of requests) to (new league, outcome rows)."""
     state_dir = state_dir.rstrip("/")
     reader = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    if _is_file(spark, source):
+        # A stream watches folders; this one holds other tables too.
+        source, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     stream = (
         reader.parquet(source)
         .where(route_filter(routes))

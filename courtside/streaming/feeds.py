@@ -50,7 +50,7 @@ def _confirmations(league: League, batch: DataFrame) -> tuple[League, DataFrame]
 
 
 def stream_score_feed(
-    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1, file_pattern: str | None = None
+    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Apply score submissions as they arrive: matches complete and pending
     payouts appear.  Returns one outcome row per distinct request id."""
@@ -63,14 +63,13 @@ def stream_score_feed(
         ["POST /referee/match/score"],
         ("matches", "payouts"),
         files_per_trigger,
-        file_pattern=file_pattern,
     )
     run_to_end(q)
     return stream_outcomes(spark, state_dir, SCORE_OUTCOME).select("request_id", "match_id", "outcome", "payouts_created")
 
 
 def stream_bank_confirmations(
-    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1, file_pattern: str | None = None
+    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Apply bank confirmations as they arrive; one outcome per confirmation."""
     q = start_command_stream(
@@ -82,7 +81,6 @@ def stream_bank_confirmations(
         ["POST /admin/payouts/confirm"],
         ("payouts",),
         files_per_trigger,
-        file_pattern=file_pattern,
     )
     run_to_end(q)
     return stream_outcomes(spark, state_dir, CONFIRMATION_OUTCOME)
@@ -92,7 +90,7 @@ COMMAND_ROUTES = [r for r in ROUTES] + ["DELETE /user/", "POST /user/logout"]
 
 
 def apply_command_stream(
-    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1, file_pattern: str | None = None
+    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Keep every league table current from the whole log; each micro-batch
     applies all command kinds in replay order."""
@@ -105,7 +103,6 @@ def apply_command_stream(
         COMMAND_ROUTES,
         LEAGUE_TABLES,
         files_per_trigger,
-        file_pattern=file_pattern,
     )
     run_to_end(q)
     return stream_outcomes(spark, state_dir, COMMAND_OUTCOME)

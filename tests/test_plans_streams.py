@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import match_changes, payout_changes, payouts
@@ -74,13 +75,28 @@ def test_confirmation_stream_equals_batch_and_restart_changes_nothing(spark):
     assert _same(again, out)
 
 
-def test_score_stream_equals_batch(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    league = load_league(spark, root)
-    batch = match_changes.submit_scores(league, load_requests(spark, root))
-    state = os.path.join(tempfile.mkdtemp(prefix="stream-state-"), "s")
-    out = feeds.stream_score_feed(spark, root, league, state, file_pattern="requests.parquet")
-    assert _same(out.select("request_id", "outcome", "match_id", "payouts_created"), batch.outcomes)
+@pytest.mark.parametrize("shape", ["file", "folder"])
+def test_streams_read_a_log_of_either_shape(spark, shape):
+    """A log is one file or, as Spark writes it, a folder of part files."""
+    from courtside import jobs
+
+    data = os.path.join(data_root(), "sf0.001")
+    root = tempfile.mkdtemp(prefix="league-")
+    for name in os.listdir(data):
+        if shape == "file" or name != "requests.parquet":
+            os.symlink(os.path.join(data, name), os.path.join(root, name))
+    if shape == "folder":
+        load_requests(spark, data).repartition(3).write.parquet(os.path.join(root, "requests.parquet"))
+    league, log = load_league(spark, data), load_requests(spark, data)
+    state = os.path.join(root, "state")
+    scores = jobs.stream_score_feed(spark, root, state)
+    columns = ["request_id", "outcome", "match_id", "payouts_created"]
+    if shape == "file":
+        assert _same(scores.select(*columns), match_changes.submit_scores(league, log).outcomes)
+    assert scores.count() == match_changes.submit_scores(league, log).outcomes.count() > 0
+    assert _same(jobs.stream_score_feed(spark, root, state), scores)
+    confirmed = jobs.stream_bank_confirmations(spark, root)
+    assert confirmed.count() == payout_changes.reconcile_payouts(league, log).outcomes.count()
 
 
 def _made_up_log_in_files(folder: str, parts: int) -> str:

@@ -69,9 +69,7 @@ def _league_for_wages(spark):
 EXPECTED_WAGES = {110: (None, None), 111: (3, "120.00"), 112: (3, "120.00"), 113: (4, "130.00"), 114: (None, None), 200: (5, "0.00")}
 
 
-@pytest.mark.parametrize("limit", [payouts.WAGE_BROADCAST_LIMIT, 0], ids=["broadcast", "day_join"])
-def test_wage_lookup_edges(spark, monkeypatch, limit):
-    monkeypatch.setattr(payouts, "WAGE_BROADCAST_LIMIT", limit)
+def test_wage_lookup_edges(spark):
     got = {
         r["assignment_id"]: (r["wages_id"], None if r["fee"] is None else str(r["fee"]))
         for r in payouts.applicable_wages(_league_for_wages(spark)).collect()
@@ -79,16 +77,6 @@ def test_wage_lookup_edges(spark, monkeypatch, limit):
     assert got == EXPECTED_WAGES
 
 
-def test_wage_lookup_paths_agree_on_data(spark, monkeypatch):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    league = load_league(spark, root)
-    a = payouts.applicable_wages(league)
-    monkeypatch.setattr(payouts, "WAGE_BROADCAST_LIMIT", 0)
-    b = payouts.applicable_wages(league)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    assert a.where(F.col("wages_id").isNotNull()).count() > 0
-
-
 def test_export_json_keeps_nulls(spark):
     import json
 
