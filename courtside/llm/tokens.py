@@ -56,6 +56,7 @@ class WordEncoder(dict):
         self._model = tokenizer.model
         self._letters = _Letters(self._seen)
         self._space = self._seen(" a").removesuffix(self._seen("a"))
+        self._folds = self._seen("A") == self._seen("a")
 
     def _seen(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -82,7 +83,11 @@ class WordEncoder(dict):
             return b""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
+        if self._folds and text.isascii():
+            text = text.lower()
+        # Without white space among the ids, a word is the same wherever it stands.
+        chunks = _CHUNKS.findall(text) if self._space else text.replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
