@@ -10,29 +10,42 @@ import pyarrow as pa
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 100_000) -> Iterator[pa.Table]:
     """Regroup a task's batches, sorted by the integer columns ``keys``, so that
-    no group is cut in two.  At most ``rows`` rows plus one group are held."""
+    no group is cut in two.  Tables have at most ``rows`` rows or hold one group."""
     held: list[pa.RecordBatch] = []
-    size = 0
+    size, enough = 0, rows
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
         size += batch.num_rows
-        if size < rows:
+        if size < enough:
             continue
         table = pa.Table.from_batches(held)
-        last = np.ones(len(table), dtype=bool)
-        for key in keys:
-            values = table[key].to_numpy()
-            last &= values == values[-1]
-        start = int(len(table) - last.sum())
-        if start:
-            yield table.slice(0, start)
-        held = table.slice(start).to_batches()
-        size = len(table) - start
-        rows = max(rows, 2 * size)
+        starts = _group_starts(table, keys)
+        yield from _runs_of_groups(table, starts, rows)
+        held = table.slice(starts[-1]).to_batches()
+        size = len(table) - int(starts[-1])
+        enough = max(rows, 2 * size)
     if held:
-        yield pa.Table.from_batches(held)
+        table = pa.Table.from_batches(held)
+        yield from _runs_of_groups(table, np.append(_group_starts(table, keys), len(table)), rows)
+
+
+def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    new = np.arange(len(table)) == 0
+    for key in keys:
+        values = table[key].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _runs_of_groups(table: pa.Table, edges: np.ndarray, rows: int) -> Iterator[pa.Table]:
+    """The groups between ``edges``, as many together as fit into ``rows`` rows."""
+    at = 0
+    while at < len(edges) - 1:
+        to = max(at + 1, int(np.searchsorted(edges, edges[at] + rows, side="right")) - 1)
+        yield table.slice(edges[at], edges[to] - edges[at])
+        at = to
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

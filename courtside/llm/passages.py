@@ -143,57 +143,64 @@ def _context_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def repeated_windows(group: np.ndarray, order: np.ndarray, offset: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of ``texts`` that also occur in an earlier text of their group:
-    the text's index and the window's start in it.  Groups are numbered from 0
-    and contiguous, ``order`` is each text's rank in the corpus, and the group's
-    anchor lies ``offset`` bytes into each text.
-
-    Texts of a group are laid over each other at the anchor.  Where they agree
-    and differ in the same way over several columns, those columns become one
-    symbol, so that the suffix array sorts a few symbols for each text."""
+def _as_symbols(group: np.ndarray, left: np.ndarray, lengths: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts of a group laid over each other at the anchor, text i from column
+    ``left[i]`` on.  Where they agree and differ in the same way over several
+    columns, those columns are one part, and each text has one symbol for it, so
+    that a suffix array sorts a few symbols for each text.
+
+    Returns all symbols, with a 0 behind each text; where each text's symbols
+    begin, less its first part; and the part of every column for each text."""
     count = len(texts)
-    lengths = np.array([len(t) for t in texts])
     row = np.repeat(np.arange(count), lengths)
-    left = STARTS - 1 - offset  # the column of each text's first byte
     column = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths - left, lengths)
-    table = np.full((COLUMNS, count), -1, dtype=np.int64)
+    table = np.full((COLUMNS, count), -1, dtype=np.int16)
     table[column, row] = np.frombuffer(b"".join(texts), np.uint8)
     heads = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
     cuts = np.ones((COLUMNS, len(heads)), dtype=bool)
-    alike = np.zeros((COLUMNS, count), dtype=np.int64)  # the first text of the group with the same byte there
+    alike = np.zeros((COLUMNS, count), dtype=np.int32)  # the first text of the group with the same byte there
     for c in range(COLUMNS):
         _, first, which = np.unique(group * 257 + table[c], return_index=True, return_inverse=True)
         alike[c] = first[which]
         if c:
             cuts[c] = np.logical_or.reduceat(alike[c] != alike[c - 1], heads)
-    part = np.cumsum(cuts, axis=0)[:, group]
-    # Symbols of each text, one for each part that it reaches, and a stop.
+    part = np.cumsum(cuts, axis=0, dtype=np.uint8)[:, group]
     rows = np.arange(count)
-    start_part, end_part = part[left, rows], part[left + lengths - 1, rows]
+    start_part, end_part = part[left, rows].astype(np.int64), part[left + lengths - 1, rows].astype(np.int64)
     used = np.concatenate((np.zeros((1, count), dtype=bool), part[1:] == part[:-1]))
     used = ~used.T & (part.T >= start_part[:, None]) & (part.T <= end_part[:, None])
     # A part may begin left of the text; its symbol is then that of the text's first byte.
-    at = np.maximum(np.arange(COLUMNS)[None], left[:, None])
-    symbol = np.take_along_axis(alike.T, at, axis=1) * COLUMNS + part.T
+    owner, column = np.nonzero(used)
+    symbol = alike[np.maximum(column, left[owner]), owner].astype(np.int64) * COLUMNS + part[column, owner]
     sizes = end_part - start_part + 2
-    begin = np.cumsum(sizes) - sizes
-    text = np.zeros(int(sizes.sum()), dtype=np.int64)
-    inside = np.ones(len(text), dtype=bool)
-    inside[begin + sizes - 1] = False
-    text[inside] = np.unique(symbol[used], return_inverse=True)[1] + 1
+    ends = np.cumsum(sizes)
+    symbols = np.zeros(int(sizes.sum()), dtype=np.int64)
+    inside = np.ones(len(symbols), dtype=bool)
+    inside[ends - 1] = False
+    symbols[inside] = np.unique(symbol, return_inverse=True)[1] + 1
+    return symbols, ends - sizes - start_part, part
+
+
+def repeated_windows(group: np.ndarray, order: np.ndarray, offset: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of ``texts`` that also occur in an earlier text of their group:
+    the text's index and the window's start in it.  Groups are numbered from 0
+    and contiguous, ``order`` is each text's rank in the corpus, and the group's
+    anchor lies ``offset`` bytes into each text."""
+    lengths = np.array([len(t) for t in texts])
+    left = STARTS - 1 - offset  # the column of each text's first byte
+    text, begin, part = _as_symbols(group, left, lengths, texts)
     suffixes = suffix_array(text)
     shared = common_prefixes(text, suffixes)
-    rank = np.empty(len(text), dtype=np.int64)
+    rank = np.empty(len(text), dtype=np.int32)
     rank[suffixes] = np.arange(len(text))
-    corpus_order = np.repeat(order, sizes)[suffixes]
+    corpus_order = np.repeat(order, np.diff(np.flatnonzero(text == 0), prepend=-1))[suffixes]
     # Every window as the suffix it starts in and how many symbols it reaches.
     windows = lengths - WINDOW + 1
-    owner = np.repeat(rows, windows)
-    start = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    from_part, to_part = part[left[owner] + start, owner], part[left[owner] + start + WINDOW - 1, owner]
-    suffix = rank[begin[owner] + from_part - start_part[owner]]
-    reach = to_part - from_part + 1
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), windows)
+    start = (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)).astype(np.int32)
+    from_part = part[left[owner] + start, owner]
+    reach = part[left[owner] + start + WINDOW - 1, owner] - from_part + np.uint8(1)
+    suffix = rank[begin[owner] + from_part]
     repeated = np.zeros(len(owner), dtype=bool)
     for symbols in np.unique(reach):
         run = np.cumsum(shared < symbols) - 1
