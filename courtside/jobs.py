@@ -15,6 +15,7 @@ from courtside.operators import (
     account_changes,
     accounts,
     assignments,
+    bookings,
     ingest,
     match_changes,
     matches,
@@ -400,3 +401,8 @@ def crew_gaps(spark: SparkSession, root: str) -> DataFrame:
 def payout_exceptions(spark: SparkSession, root: str) -> DataFrame:
     """Payouts that disagree with assignments, wages or each other, and missing ones."""
     return reconciliation.payout_exceptions(load_league(spark, root))
+
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Gyms, teams and referees booked for two matches at the same time."""
+    return bookings.schedule_conflicts(load_league(spark, root))

@@ -3,7 +3,7 @@ the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from courtside.operators import assignments, matches, payouts, reconciliation, referees
+from courtside.operators import assignments, bookings, matches, payouts, reconciliation, referees
 from courtside.sources.league import load_league
 from tests.oracle import assert_same
 
@@ -39,6 +39,7 @@ CASES = {
     "monthly_payout_report": (lambda L: payouts.monthly_payout_report(L, Y, M), payouts.MONTHLY_PAYOUT_REPORT_SQL),
     "crew_gaps": (lambda L: reconciliation.crew_gaps(L), reconciliation.CREW_GAPS_SQL),
     "payout_exceptions": (reconciliation.payout_exceptions, reconciliation.PAYOUT_EXCEPTIONS_SQL),
+    "schedule_conflicts": (bookings.schedule_conflicts, bookings.SCHEDULE_CONFLICTS_SQL),
     "monthly_payout_report_totals": (
         lambda L: payouts.monthly_payout_report_totals(L, Y, M),
         payouts.MONTHLY_PAYOUT_REPORT_TOTALS_SQL,
