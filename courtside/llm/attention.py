@@ -8,6 +8,7 @@ frequencies after the previous token's class.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,15 @@ class Attention:
         parts = {"embed": normal(inputs, WIDTH, scale=0.3), "out": np.zeros((WIDTH, base.shape[1]), np.float32), "near": np.zeros(2 * BLOCK, np.float32)}
         return cls(parts | {name: normal(WIDTH, WIDTH, scale=WIDTH**-0.5) for name in ("query", "key", "value", "mix")}, base.astype(np.float32))
 
+    def values(self) -> np.ndarray:
+        """All trained numbers in a row, those of ``embed`` first."""
+        return np.concatenate([a.ravel() for a in self.parts.values()]).astype(float)
+
+    def with_values(self, values: np.ndarray) -> Attention:
+        """The same network with other trained numbers."""
+        pieces = np.split(values.astype(np.float32), np.cumsum([a.size for a in self.parts.values()])[:-1])
+        return Attention({name: piece.reshape(a.shape) for (name, a), piece in zip(self.parts.items(), pieces, strict=True)}, self.base)
+
     def _attend(self, inputs: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         p = self.parts
         x = p["embed"][inputs]
@@ -94,22 +104,28 @@ class Attention:
         g["embed"] = np.stack([np.bincount(inputs.ravel(), column, minlength=len(p["embed"])) for column in inner.T], axis=1)
         return g
 
-    def train(self, inputs: np.ndarray, classes: np.ndarray, first: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
-        """Fit by Adam on runs of neighbouring blocks, in random order."""
+    def train(self, groups: Iterable[tuple[np.ndarray, ...]], finished: int) -> np.ndarray:
+        """Fit by Adam on runs of neighbouring blocks, in random order within
+        each group: inputs, classes, first, target classes and real places.
+        Steps get smaller with each of the EPOCHS passes, of which so many are
+        ``finished``.  Returns how often each input was seen."""
         means = {name: [np.zeros_like(a), np.zeros_like(a)] for name, a in self.parts.items()}
-        runs = [slice(at, at + BATCH_BLOCKS) for at in range(0, len(classes), BATCH_BLOCKS)]
-        rng, step = np.random.default_rng(4), 0
-        for _ in range(EPOCHS):
-            for k in rng.permutation(len(runs)):
-                run, step = runs[k], step + 1
+        seen = np.zeros(len(self.parts["embed"]), dtype=np.int64)
+        rate = RATE * (1 - 0.9 * (finished + 1) / EPOCHS)
+        rng, step = np.random.default_rng(4 + finished), 0
+        for inputs, classes, first, targets, real in groups:
+            seen += np.bincount(inputs[real], minlength=len(seen))
+            for at in rng.permutation(np.arange(0, len(classes), BATCH_BLOCKS)):
+                run, step = slice(at, at + BATCH_BLOCKS), step + 1
                 start = first[run].copy()
                 start[0] = True  # its past is in another run
-                rate = RATE * min(1, step / 50) * (1 - 0.9 * step / (EPOCHS * len(runs)))
+                now = rate if finished else rate * min(1, step / 50)
                 for name, slope in self._gradients(inputs[run], classes[run], start, targets[run], real[run]).items():
                     mean, square = means[name]
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope**2 - square)
-                    self.parts[name] -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                    self.parts[name] -= (now * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        return seen
 
 
 #: How far back each key lies from each query of a block; negative if it is ahead.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm.attention import Attention, in_blocks
+from courtside.llm.attention import EPOCHS, Attention, in_blocks
 from courtside.llm.batches import binary_column, text_bytes
 from courtside.llm.tokens import pack, unpack, word_encoder
 from courtside.operators.commands import materialize
@@ -29,8 +29,12 @@ CLASSES = 128
 OWN_CLASS = 96
 #: So many tokens look different to the network; the others look like their class.
 OWN_INPUT = 4096
-#: The network is fitted on about this many tokens; all counts cover the whole corpus.
-NETWORK_TOKENS = 1_500_000
+#: A task trains the network on about this many tokens at least; a small corpus has few tasks.
+TASK_TOKENS = 1_500_000
+#: Tokens whose runs are put in random order together.
+MIXED_TOKENS = 500_000
+#: Tasks' parameters are added up as whole multiples of 1 / SCALE, so their order doesn't matter.
+SCALE = 1 << 40
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 200_000
 #: Tokens scored together.
@@ -86,14 +90,6 @@ def class_statistics(counts: np.ndarray, classes: np.ndarray, before: np.ndarray
     return ClassStatistics(classes, np.where(rank < OWN_INPUT, rank, OWN_INPUT + classes), smooth, np.log(within))
 
 
-def fit_network(texts: list[np.ndarray], stats: ClassStatistics) -> Attention:
-    network = Attention.new(OWN_INPUT + CLASSES, stats.after)
-    if texts:
-        tokens, targets, first, real = in_blocks(texts)
-        network.train(stats.inputs[tokens], stats.classes[tokens], first, stats.classes[targets], real)
-    return network
-
-
 def score_texts(texts: list[np.ndarray], stats: ClassStatistics, network: Attention) -> np.ndarray:
     """log10-probability of each text: ids between two end tokens."""
     scores = np.zeros(len(texts))
@@ -123,6 +119,51 @@ def _texts(packed: pa.Array, lengths: pa.Array, width: int, end: int) -> list[np
     return [np.concatenate((edge, unpack(ids, width, 0, n), edge)) for ids, n in pairs]
 
 
+def _groups(texts: list[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
+    """Neighbouring texts with about ``size`` ids together."""
+    group = np.cumsum([len(t) for t in texts]) // size
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+        yield [texts[i] for i in part]
+
+
+def fit_network(learned: DataFrame, stats: ClassStatistics, counts: np.ndarray, width: int, end: int) -> Attention:
+    """Train on every text of ``learned`` (length, ids), EPOCHS times.
+
+    In each pass every task trains a copy of the network on its own texts, and
+    the copies are averaged.  A copy counts by the tokens it saw, and for what a
+    token looks like by how often it saw that token, so that tokens which only
+    few tasks meet are learned as well."""
+    network = Attention.new(OWN_INPUT + CLASSES, stats.after)
+    inputs, classes = stats.inputs, stats.classes
+    total = np.bincount(inputs, counts, minlength=OWN_INPUT + CLASSES)
+    most = max(1, int(counts.sum()) // TASK_TOKENS)
+
+    def one_pass(start: Attention, finished: int) -> DataFrame:
+        def trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def groups() -> Iterator[tuple[np.ndarray, ...]]:
+                for batch in batches:
+                    for texts in _groups(_texts(batch["ids"], batch["length"], width, end), MIXED_TOKENS) if len(batch) else ():
+                        tokens, targets, first, real = in_blocks(texts)
+                        yield inputs[tokens], classes[tokens], first, classes[targets], real
+
+            seen = start.train(groups(), finished)
+            if seen.any():
+                share = np.full(len(start.values()), seen.sum() / total.sum())
+                share[: start.parts["embed"].size] = np.repeat(seen / np.maximum(total, 1), start.parts["embed"].shape[1])
+                place = np.flatnonzero(share)
+                value = np.rint(start.values()[place] * share[place] * SCALE).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(value)], names=["place", "value"])
+
+        return learned.select("length", "ids").coalesce(most).mapInArrow(trained, "place long, value long")
+
+    for finished in range(EPOCHS):
+        rows = one_pass(network, finished).groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+        values = network.values()
+        values[rows["place"].to_numpy()] = rows["value"].to_numpy() / SCALE
+        network = network.with_values(values)
+    return network
+
+
 def _sums(table: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
     """The grouped counts of ``table`` as arrays, in a fixed order."""
     rows = table.groupBy(*columns).agg(F.sum("n").alias("n")).toArrow().sort_by([(c, "ascending") for c in columns])
@@ -133,9 +174,9 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, score): log10-probability of every text of ``docs`` (doc_id,
     text, learn), learned from those marked ``learn``.  A null text is empty.
 
-    Which token follows which is counted over all texts to learn from.  What
-    reaches the driver is bounded by the vocabulary, and by NETWORK_TOKENS for
-    the network's own sample."""
+    Both the counts of which token follows which and the network come from all
+    texts to learn from.  What reaches the driver is bounded by the vocabulary
+    and the size of the network."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = Tokenizer.from_str(definition).get_vocab_size()
     width = end.bit_length()
@@ -167,9 +208,7 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     classes = token_classes(counts, *_sums(followed.withColumn("before", F.when(F.col("before").isin(frequent), F.col("before")).otherwise(other)), "before", "token"))
     class_of = docs.sparkSession.createDataFrame(pa.table({"before": np.arange(end + 1), "class": classes}))
     stats = class_statistics(counts, classes, *_sums(followed.join(F.broadcast(class_of), "before"), "class", "token"))
-    share = int(min(1.0, NETWORK_TOKENS / max(counts.sum(), 1)) * 1_000_000)
-    sample = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).toArrow().sort_by("doc_id")
-    network = fit_network(_texts(sample["ids"], sample["length"], width, end), stats)
+    network = fit_network(learned, stats, counts, width, end)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

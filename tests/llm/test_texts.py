@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm import decontaminate, language, model, packing, passages, simhash, tokens, toxicity
+from courtside.llm import attention, decontaminate, language, model, packing, passages, simhash, tokens, toxicity
 from courtside.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, score string, ids string"
@@ -177,6 +177,21 @@ def test_language_model_scores(docs, monkeypatch):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_network_is_trained_on_every_text(docs, monkeypatch):
+    monkeypatch.setattr(model, "TASK_TOKENS", 500)
+    fit, calls = model.fit_network, []
+
+    def kept(*given):
+        calls.append((given, fit(*given)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(model, "fit_network", kept)
+    model.model_scores(docs.select("doc_id", "text", F.lit(True).alias("learn")), tokenizer_file("word_bpe_49k.json"))
+    (_, stats, counts, *_), network = calls[0]
+    moved = (network.parts["embed"] != attention.Attention.new(len(network.parts["embed"]), stats.after).parts["embed"]).any(axis=1)
+    assert np.flatnonzero(moved).tolist() == np.unique(stats.inputs[counts > 0]).tolist()
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeats(none).count() == 0
