@@ -26,7 +26,9 @@ BLOCK_IDS = 1 << 16
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 600_000
 
-_CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: White space as tokenizers see it, without the separators U+001C to U+001F
+#: that Python counts too.  A run of it stays whole, before the word it precedes.
+_CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _WORD_AND_MARK = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
@@ -47,7 +49,7 @@ class WordEncoder(dict):
     """Encodes texts exactly as ``tokenizer`` does, without special tokens, and
     remembers the ids of words, since most of a text repeats earlier words.
 
-    Byte-pair tokenizers never join characters across the start of white space,
+    Byte-pair tokenizers never join characters across the start of a run of white space,
     nor a letter with the mark behind it, so a text can be cut there."""
 
     def __init__(self, tokenizer: Tokenizer):
