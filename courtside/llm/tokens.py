@@ -85,7 +85,8 @@ class WordEncoder(dict):
             return b""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        if self._folds and text.isascii():
+        # Special tokens such as <|endoftext|> count in their own case alone.
+        if self._folds and text.isascii() and "<|" not in text:
             text = text.lower()
         # Without white space among the ids, a word is the same wherever it stands.
         chunks = _CHUNKS.findall(text) if self._space else text.replace("\n", " ").split(" ")

@@ -102,11 +102,11 @@ def test_token_files_give_back_the_tokenizer_s_ids(spark, docs, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_mixed_white_space_gives_the_tokenizer_s_ids(name):
+def test_odd_white_space_and_markers_give_the_tokenizer_s_ids(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
     encoder, rng = tokens.WordEncoder(plain), random.Random(5)
     made_up = ["".join(rng.choices("xB.1 \n\t\r\u00a0\u2003\u3000\x85\x1c\x1f", k=rng.randint(1, 12))) for _ in range(3000)]
-    for text in ["x \u00a0 \u00a0", *made_up]:
+    for text in ["x \u00a0 \u00a0", "A <|ENDOFTEXT|> b", *made_up]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
