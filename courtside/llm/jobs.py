@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontaminate, language, model, neighbours, packing, passages, simhash, tokens, toxicity, urls
+from courtside.llm import bpe, decontaminate, language, model, neighbours, packing, passages, simhash, tokens, toxicity, urls, whitening
 from courtside.operators.commands import new_work_path
 
 
@@ -106,3 +106,25 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(10) == 0
     scores = model.score_texts_of(_table(spark, folder, "documents"), ~held_out, _tokenizer("word_bpe_49k.json"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, with
+    how well the whitened fit list matches unit covariance."""
+    vectors = _table(spark, folder, "embeddings")
+    fit = whitening.fit_whitening(vectors)
+    count, error = (fit.count, fit.identity_error) if fit else (0, 0.0)
+    return whitening.whiten(vectors, fit).select(
+        "vec_id", "component", F.lit(count).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", F.lit(error).alias("identity_error"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
