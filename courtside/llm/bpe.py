@@ -23,8 +23,12 @@ from tokenizers import Tokenizer
 
 from courtside.llm.batches import binary_column
 
-#: Characters of text encoded together, and of words whose ids a process keeps.
-SLICE_CHARS, KEPT_CHARS = 1_000_000, 8_000_000
+#: Characters of text encoded together.
+SLICE_CHARS = 1_000_000
+#: Memory for the ids of known words, and what each takes besides its characters.
+KEPT_BYTES, WORD_BYTES = 48_000_000, 200
+#: Texts handed on together.
+BATCH_ROWS = 1_000
 #: Ends every word in the automaton's input; no byte-level symbol looks like it.
 _END = "\0"
 _NEVER = np.iinfo(np.int64).max
@@ -35,6 +39,10 @@ _NEVER = np.iinfo(np.int64).max
 _CHUNKS = re.compile(r"[^\S\x1c-\x1f]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
 
 
+#: Letters that every normalizer treats one by one, after at most one space.
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+
+
 class MergeTable:
     """The merge list as arrays: what each token was merged from, and when."""
 
@@ -96,11 +104,15 @@ class SpeculativeEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         spec = json.loads(definition)
-        self._special = [t["content"] for t in spec["added_tokens"]]
+        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
+        self._special = re.compile("|".join(special)) if special else None
         self._merges = MergeTable(spec["model"])
         self._suffix = spec["model"].get("end_of_word_suffix") or ""
         self._known: dict[str, bytes] = {}
         self._kept = 0
+        letters = [chr(c) for c in range(256) if _PLAIN_WORD.fullmatch(chr(c)) and c != ord(" ")]
+        self._letters = {ord(c): "".join(self._split(c)) for c in letters}
+        self._space = "".join(self._split(" a")).removesuffix(self._letters[ord("a")])
         self._automaton = self._proposals()
         #: Words proposed, and words that had to be merged.
         self.proposed = self.merged = 0
@@ -131,48 +143,52 @@ class SpeculativeEncoder:
         return found
 
     def _words(self, chunk: str) -> list[str]:
+        """What the tokenizer's model gets to see of ``chunk``."""
+        if plain := _PLAIN_WORD.fullmatch(chunk):
+            return [(self._space if plain[1] else "") + plain[2].translate(self._letters)]
+        return self._split(chunk)
+
+    def _split(self, chunk: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(chunk) if normalizer else chunk
         return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def _merge(self, word: str) -> list[int]:
+    def _merge(self, word: str) -> bytes:
         self.merged += 1
-        return [token.id for token in self._tokenizer.model.tokenize(word)]
+        return np.array([token.id for token in self._tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of every word: proposed for all, checked for all, merged where the check fails."""
         self.proposed += len(words)
         if self._automaton is None or not words:
-            return [np.array(self._merge(w), dtype="<u4") for w in words]
-        lengths = np.fromiter((len(w) + 1 for w in words), dtype=np.int64, count=len(words))
-        ends = np.cumsum(lengths)
+            return [self._merge(w) for w in words]
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
         hits = [(end, *token) for end, token in self._automaton.iter_long(_END.join(words) + _END)]
         last, ids, size = np.array(hits, dtype=np.int64).reshape(-1, 3).T
-        word = np.searchsorted(ends, last, side="right")
-        covered = np.bincount(word, weights=size, minlength=len(words)) == lengths - (not self._suffix)
+        word = np.searchsorted(np.cumsum(lengths), last, side="right")
+        right = np.bincount(word, weights=size, minlength=len(words)) == lengths - (not self._suffix)
         inside = word[1:] == word[:-1]
         pairs, place = np.unique(ids[:-1][inside] * self._merges.size + ids[1:][inside], return_inverse=True)
         apart = self._merges.stay_apart(pairs // self._merges.size, pairs % self._merges.size)[place]
-        covered[word[1:][inside][~apart]] = False
-        pieces = np.split(ids.astype("<u4"), np.searchsorted(word, np.arange(1, len(words))))
-        return [ids if right else np.array(self._merge(w), dtype="<u4") for w, ids, right in zip(words, pieces, covered.tolist(), strict=True)]
+        right[word[1:][inside][~apart]] = False
+        proposed = ids.astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(word, np.arange(len(words) + 1))).tolist()
+        found = [proposed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        for failed in np.flatnonzero(~right).tolist():
+            found[failed] = self._merge(words[failed])
+        return found
 
     def _learn(self, chunks: list[str]) -> None:
         """Add the ids of new ``chunks`` to the known ones."""
-        words: list[str] = []
-        stops = []
-        for chunk in chunks:
-            if not any(s in chunk for s in self._special):
-                words += self._words(chunk)
-            stops.append(len(words))
-        ids = self._encode_words(words)
-        start = 0
-        for chunk, stop in zip(chunks, stops, strict=True):
-            self._known[chunk] = b"".join(i.tobytes() for i in ids[start:stop])
-            self._kept += len(chunk)
-            start = stop
-            if any(s in chunk for s in self._special):
-                self._known[chunk] = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        marked = [c for c in chunks if self._special.search(c)] if self._special else []
+        plain = set(chunks).difference(marked) if marked else chunks
+        split = {c: self._words(c) for c in plain}
+        ids = iter(self._encode_words([word for words in split.values() for word in words]))
+        for chunk, words in split.items():
+            self._known[chunk] = next(ids) if len(words) == 1 else b"".join(next(ids) for _ in words)
+        for chunk in marked:
+            self._known[chunk] = np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._kept += sum(map(len, chunks)) + WORD_BYTES * len(chunks)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null or empty."""
@@ -193,7 +209,7 @@ class SpeculativeEncoder:
         return found + self._encode_chunks(held)
 
     def _encode_chunks(self, texts: list[list[str]]) -> list[bytes]:
-        if self._kept > KEPT_CHARS:
+        if self._kept > KEPT_BYTES:
             self._known, self._kept = {}, 0
         self._learn(list({c: None for chunks in texts for c in chunks if c not in self._known}))
         return [b"".join(map(self._known.__getitem__, chunks)) for chunks in texts]
@@ -228,6 +244,11 @@ def decoder(definition: str) -> Decoder:
     return Decoder(definition)
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text), repeated rows
     included; ids are little-endian unsigned 32-bit integers in one binary value.
@@ -235,7 +256,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = encoder(definition).encode_all(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_column(ids)], names=["doc_id", "ids"])
 
@@ -248,7 +269,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [decoder(definition).decode(ids or b"") for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 

@@ -37,7 +37,7 @@ def test_ids_and_decoded_texts_equal_the_library_s(name, monkeypatch):
 
 
 def test_what_an_encoder_remembers_is_bounded(monkeypatch):
-    monkeypatch.setattr(bpe, "KEPT_CHARS", 20_000)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 20_000)
     monkeypatch.setattr(bpe, "SLICE_CHARS", 3_000)
     encoder = bpe.SpeculativeEncoder(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
     rng = random.Random(9)
