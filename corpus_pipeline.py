@@ -34,8 +34,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut passages of 100 bytes or more that occur earlier; documents of which
     nothing is left go."""
     others = [c for c in docs.columns if c != "text"]
-    cut = passages.remove_repeats(docs, others).where((F.col("n_removed") == 0) | (F.trim(passages.kept_text(F.col("kept"))) != ""))
-    columns = {c: F.col("carried")[c] for c in others} | {"text": passages.kept_text(F.col("kept"))}
+    cut = passages.remove_repeats(docs, others).where((F.col("n_removed") == 0) | (F.trim("kept_text") != ""))
+    columns = {c: F.col("carried")[c] for c in others} | {"text": F.col("kept_text")}
     if "n_chars" in others:
         columns["n_chars"] = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
     return cut.select(*(columns[c].alias(c) for c in docs.columns))

@@ -8,6 +8,12 @@ import numpy as np
 import pyarrow as pa
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of them stays small."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 100_000) -> Iterator[pa.Table]:
     """Regroup a task's batches, sorted by the integer columns ``keys``, so that
     no group is cut in two.  Tables have at most ``rows`` rows or hold one group."""

@@ -21,14 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from courtside.llm.batches import binary_column
+from courtside.llm.batches import binary_column, row_slices
 
 #: Characters of text encoded together.
 SLICE_CHARS = 1_000_000
 #: Memory for the ids of known words, and what each takes besides its characters.
 KEPT_BYTES, WORD_BYTES = 48_000_000, 200
-#: Texts handed on together.
-BATCH_ROWS = 1_000
 #: Ends every word in the automaton's input; no byte-level symbol looks like it.
 _END = "\0"
 _NEVER = np.iinfo(np.int64).max
@@ -244,11 +242,6 @@ def decoder(definition: str) -> Decoder:
     return Decoder(definition)
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS))
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text), repeated rows
     included; ids are little-endian unsigned 32-bit integers in one binary value.
@@ -256,7 +249,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             ids = encoder(definition).encode_all(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], binary_column(ids)], names=["doc_id", "ids"])
 
@@ -269,7 +262,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in row_slices(batches):
             texts = [decoder(definition).decode(ids or b"") for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 

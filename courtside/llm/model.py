@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm.attention import EPOCHS, Attention, in_blocks
-from courtside.llm.batches import binary_column, text_bytes
+from courtside.llm.batches import binary_column, row_slices, text_bytes
 from courtside.llm.tokens import pack, unpack, word_encoder
 from courtside.operators.commands import materialize
 
@@ -37,6 +37,8 @@ MIXED_TOKENS = 500_000
 SCALE = 1 << 40
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 200_000
+#: Tokens whose neighbours are counted together.
+COUNTED_TOKENS = 200_000
 #: Tokens scored together.
 SCORED_TOKENS = 6_000
 
@@ -141,8 +143,8 @@ def fit_network(learned: DataFrame, stats: ClassStatistics, counts: np.ndarray,
     def one_pass(start: Attention, finished: int) -> DataFrame:
         def trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def groups() -> Iterator[tuple[np.ndarray, ...]]:
-                for batch in batches:
-                    for texts in _groups(_texts(batch["ids"], batch["length"], width, end), MIXED_TOKENS) if len(batch) else ():
+                for batch in row_slices(batches):
+                    for texts in _groups(_texts(batch["ids"], batch["length"], width, end), MIXED_TOKENS):
                         tokens, targets, first, real = in_blocks(texts)
                         yield inputs[tokens], classes[tokens], first, classes[targets], real
 
@@ -183,7 +185,7 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for batch in batches:
+        for batch in row_slices(batches):
             ids = [np.frombuffer(encoder.encode(text), "<u4") for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["learn"], pa.array([len(i) for i in ids], pa.int64()), binary_column([pack(i, width) for i in ids])],
@@ -191,10 +193,10 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             )
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = [t[:-1].astype(np.int64) * (end + 1) + t[1:] for t in _texts(batch["ids"], batch["length"], width, end)]
-            pair, n = np.unique(np.concatenate(both), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair // (end + 1)), pa.array(pair % (end + 1)), pa.array(n)], names=["before", "token", "n"])
+        for batch in row_slices(batches):
+            for texts in _groups(_texts(batch["ids"], batch["length"], width, end), COUNTED_TOKENS):
+                pair, n = np.unique(np.concatenate([t[:-1].astype(np.int64) * (end + 1) + t[1:] for t in texts]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair // (end + 1)), pa.array(pair % (end + 1)), pa.array(n)], names=["before", "token", "n"])
 
     saved = materialize(docs.mapInArrow(encoded, "doc_id long, learn boolean, length long, ids binary"))
     learned = saved.where("learn")
@@ -211,7 +213,7 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     network = fit_network(learned, stats, counts, width, end)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             scores = score_texts(_texts(batch["ids"], batch["length"], width, end), stats, network)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
 

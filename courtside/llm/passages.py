@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,7 +227,8 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, removed, spans, kept = [], [], [], []
+        sizes, removed, spans, kept, left = [], [], [], [], []
+        as_text = batch["carried"].null_count < len(batch)
         for text, marks in zip(text_bytes(batch["text"]), batch["spans"], strict=True):
             joined: list[list[int]] = []
             if marks.is_valid:
@@ -238,13 +239,16 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     else:
                         joined.append([int(starts[k]), int(stops[k])])
             edges = [0, *(edge for span in joined for edge in span), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            pieces = [text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+            kept.append(b"".join(pieces))
+            # Each piece by itself, so that only characters broken by a cut go.
+            left.append("".join(piece.decode("utf-8", "ignore") for piece in pieces) if as_text else None)
             sizes.append(len(text))
             removed.append(len(text) - len(kept[-1]))
             spans.append([{"start": a, "stop": b} for a, b in joined])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, _SPANS), binary_column(kept), batch["carried"]],
-            names=["doc_id", "n_bytes", "n_removed", "spans", "kept", "carried"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, _SPANS), binary_column(kept), pa.array(left, pa.string()), batch["carried"]],
+            names=["doc_id", "n_bytes", "n_removed", "spans", "kept", "kept_text", "carried"],
         )
 
 
@@ -252,13 +256,31 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
 def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, spans, kept, carried) of every row of
-    ``docs`` (doc_id, text): the bytes of the text, how many were removed, where,
+    """(doc_id, n_bytes, n_removed, spans, kept, kept_text, carried) of every row
+    of ``docs`` (doc_id, text): the bytes of the text, how many were removed, where,
     and the bytes left.  A null text is empty, and texts under 100 bytes are kept
-    whole.  Of equal texts the one with the smallest doc_id stays.  ``carried``
-    holds the columns named in ``carry``, which saves a join with ``docs``."""
+    whole.  Of equal texts the one with the smallest doc_id stays.  Rows that share
+    a doc_id are documents of their own, in the order of their texts: of a row that
+    stands twice, one keeps its text.
+
+    ``carried`` holds the columns named in ``carry``, which saves a join with
+    ``docs``; only then is ``kept_text`` filled, without characters that a cut broke."""
     carried = F.struct(*carry) if carry else F.lit(None).cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", carried.alias("carried"))
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_repeats(texts)
+    # Ids that rise with doc_id, one for each row; saved, since a lost task would number anew.
+    numbered = materialize(
+        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").select(
+            F.monotonically_increasing_id().alias("row"), "text", F.struct("doc_id", "carried").alias("both")
+        )
+    )
+    found = _without_repeats(numbered.select(F.col("row").alias("doc_id"), "text", F.col("both").alias("carried")))
+    return found.select("carried.doc_id", *found.columns[1:-1], "carried.carried")
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """``remove_repeats`` for rows (doc_id, text, carried) whose ids are unique."""
     contexts = texts.select("doc_id", "text").mapInArrow(_contexts, "anchor long, context long, doc_id long, place long")
     marks = materialize(
         contexts.repartition("anchor")
@@ -278,11 +300,6 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None) -> DataFrame
     start = F.shiftright("place", 14)
     copies = marks.where("whole").select("doc_id", start.alias("start"), (start + F.col("place").bitwiseAND(F.lit(127)) + WINDOW - 1).alias("stop"))
     spans = copies.unionByName(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary")
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary, kept_text string")
     return texts.join(spans, "doc_id", "left").mapInArrow(_removed, schema.add("carried", texts.schema["carried"].dataType))
 
-
-def kept_text(kept: Column) -> Column:
-    """The bytes left as text, without characters that a cut broke."""
-    return F.translate(F.make_valid_utf8(kept.cast("string")), "�", "")
-

@@ -23,8 +23,9 @@ from courtside.llm.batches import binary_column
 
 #: A block ends with the document in which it reaches this many ids.
 BLOCK_IDS = 1 << 16
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 600_000
+#: Memory for the ids of words that a task remembers, and what each word takes
+#: besides its characters and ids.
+KNOWN_BYTES, WORD_BYTES = 96_000_000, 160
 
 #: White space as tokenizers see it, without the separators U+001C to U+001F
 #: that Python counts too.  A run of it stays whole, before the word it precedes.
@@ -59,6 +60,7 @@ class WordEncoder(dict):
         self._letters = _Letters(self._seen)
         self._space = self._seen(" a").removesuffix(self._seen("a"))
         self._folds = self._seen("A") == self._seen("a")
+        self._size = 0
 
     def _seen(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -76,15 +78,18 @@ class WordEncoder(dict):
         else:
             ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
             found = np.array(ids, dtype="<u4").tobytes()
-        self[chunk] = found
+        self._size += WORD_BYTES + 4 * len(chunk) + len(found)
+        if self._size > KNOWN_BYTES:
+            self.clear()
+            self._size = 0
+        else:
+            self[chunk] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         # Special tokens such as <|endoftext|> count in their own case alone.
         if self._folds and text.isascii() and "<|" not in text:
             text = text.lower()

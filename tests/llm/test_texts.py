@@ -64,6 +64,14 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs):
         assert len(found[doc_id]["spans"]) == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_a_row_that_stands_twice_keeps_its_text_once(spark):
+    texts = {5: "a" * 3 + "".join(map(str, range(100))), 6: "\ufffd é" * 20, 7: None}
+    rows = [(5, texts[5], "x"), (5, texts[5], "x"), (5, "other " + texts[5][:99], "x"), (6, texts[6], "x"), (7, None, "x")]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["source"])
+    left = sorted((r["doc_id"], r["kept_text"]) for r in found.collect())
+    assert left == [(5, ""), (5, texts[5]), (5, "other " + texts[5][:99]), (6, "\ufffd é"), (7, "")]
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -110,6 +118,14 @@ def test_odd_white_space_and_markers_give_the_tokenizer_s_ids(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_without_end_don_t_fill_the_encoder(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 50_000)
+    encoder, rng = tokens.WordEncoder(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))), random.Random(6)
+    for _ in range(300):
+        encoder.encode("".join(rng.choices("天地玄黃宇宙洪荒", k=1500)))
+        assert sum(4 * len(k) + len(v) for k, v in encoder.items()) <= 50_000
+
+
 @pytest.mark.parametrize("width", [1, 5, 8, 16, 17, 31])
 def test_packed_ids_can_be_read_anywhere(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 101).astype(np.uint32)
