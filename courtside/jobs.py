@@ -16,6 +16,7 @@ from courtside.operators import (
     accounts,
     assignments,
     bookings,
+    crew_log,
     ingest,
     match_changes,
     matches,
@@ -25,6 +26,7 @@ from courtside.operators import (
     reconciliation,
     referee_changes,
     referees,
+    token_changes,
 )
 from courtside.plans import payout_cycle as payout_cycle_plan
 from courtside.plans import replay
@@ -34,7 +36,7 @@ from courtside.operators.commands import Result, materialize
 from courtside.operators.ingest import all_typed_commands, parse_requests, quarantined
 from courtside.schema import DEFAULT_AS_OF
 from courtside.session import new_work_path
-from courtside.sources.league import League, load_league, load_requests, table_path
+from courtside.sources.league import League, load_league, load_requests, read_table, table_path
 from courtside.sources.league import load_league_snapshot as _load_snapshot
 from courtside.sources.snapshot import write_tables
 
@@ -227,6 +229,14 @@ def apply_token_log(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, account_changes.apply_token_log, "apply_token_log")
 
 
+def redeem_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every presented change token; users and tokens are written out."""
+    issued = {table: read_table(spark, root, table) for table, *_ in token_changes.KINDS.values()}
+    result = token_changes.redeem_tokens(load_league(spark, root), load_requests(spark, root), issued, read_table(spark, root, "mail_confirmations"))
+    write_result(result, new_work_path(spark, "redeem_tokens"))
+    return result.outcomes
+
+
 def add_licenses(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, referee_changes.add_licenses, "add_licenses")
 
@@ -283,6 +293,14 @@ def mark_noshows(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, match_changes.mark_noshows, "mark_noshows")
 
 
+def assignment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every status change of every assignment in the log, all kinds of request in
+    arrival order; match_assignments with the final statuses is written out."""
+    log = crew_log.crew_log(load_league(spark, root), load_requests(spark, root))
+    write_tables({"match_assignments": log.result.league["match_assignments"]}, new_work_path(spark, "assignment_timeline"))
+    return log.timeline
+
+
 def submit_scores(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, match_changes.submit_scores, "submit_scores")
 

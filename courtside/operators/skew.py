@@ -93,3 +93,23 @@ def segmented_lag(df: DataFrame, key: str, order: str, cols: list[str], width: i
     for c in cols:
         d = d.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}")))
     return d.drop("_seg", "_first", "_carry", *[f"_in_{c}" for c in cols])
+
+
+def last_before(asks: DataFrame, facts: DataFrame, key: str, order: str, value: str, width: int | None = None) -> DataFrame:
+    """``asks`` with ``value``: that of the latest row of ``facts`` with the same
+    ``key`` and a smaller ``order``, or null.
+
+    Cut into ranges of ``width`` like ``segmented_lag``, so that a hot key is spread."""
+    seg = F.floor(F.col(order) / F.lit(width or LAG_RANGE)).cast("bigint")
+    both = (
+        asks.withColumn("_ask", F.lit(True))
+        .unionByName(facts.select(key, order, value, F.lit(False).alias("_ask")), allowMissingColumns=True)
+        .withColumn("_seg", seg)
+    )
+    # A question comes before a fact of the same place.
+    inner = Window.partitionBy(key, "_seg").orderBy(order, F.desc("_ask")).rowsBetween(Window.unboundedPreceding, -1)
+    tails = both.groupBy(key, "_seg").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
+    across = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(key, "_seg", F.last("_tail", ignorenulls=True).over(across).alias("_carry"))
+    found = both.withColumn("_in", F.last(value, ignorenulls=True).over(inner)).where("_ask").join(carry, [key, "_seg"], "left")
+    return found.withColumn(value, F.coalesce("_in", "_carry")).drop("_ask", "_seg", "_in", "_carry")

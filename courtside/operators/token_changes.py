@@ -1,119 +1,122 @@
-"""Redeeming one-time change tokens: password, phone and email.
-
-Issued tokens live in their own tables (``set_password``, ``set_phone``,
-``set_mail``: id, user_id, token_hash, created_at, expire_time, status and
-the new value for phone and email).  A confirmation request carries the raw
-token; its SHA-256 digest finds the issued row.
-
-* A password token is valid while pending and ``expire_time > as_of``; an
-  expired one is just refused.
-* A phone or email token is valid while pending and ``expire_time >= as_of``
-  (the exact expiry still counts); when a pending one is presented after its
-  expiry it is marked ``expired``.
-* A redeemed token becomes ``used``; every later presentation is
-  ``invalid_token``.  The new value is copied to the user, the last redeemed
-  one per user winning.
-
-Passwords are stored hashed: the caller passes the expression that hashes
-the new password, since the hashing scheme belongs to the login service.
+"""Redeeming one-time change tokens for a new password, phone number or address.
+
+Issued tokens hold the new value and the digest of the token; whoever presents the
+raw token gets the change once.
+
+* A password token counts while it is pending and not yet at its expiry.  A phone
+  or mail token still counts at its exact expiry; the first later presentation
+  marks it ``expired`` for good.
+* A used, expired or unknown token is ``invalid_token``.
+* A mail address that another account holds at that moment is ``conflict``, and
+  the token stays pending, so it can be presented again once the address is free.
+
+Addresses are claimed and left in the order of confirmations: whether one is free
+depends on which earlier confirmations of other accounts went through.  All are
+first taken to go through, and then judged again by who held what, until nothing
+changes.  A judgement only depends on earlier ones, so every pass settles at least
+the next link of each chain of moves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from courtside.functions.columns import token_digest
-from courtside.operators.commands import Result, command_batch, conform, first_per_key, materialize, outcome
+from courtside.functions.columns import folded, token_digest
+from courtside.operators.commands import Result, command_batch, conform, materialize
+from courtside.operators.skew import last_before
 from courtside.sources.league import League
 
-TS = T.TimestampNTZType()
-ISSUED_BASE = [
-    T.StructField("id", T.LongType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("token_hash", T.StringType()),
-    T.StructField("created_at", TS),
-    T.StructField("expire_time", TS),
-    T.StructField("status", T.StringType()),
-]
-ISSUED_SCHEMAS = {
-    "set_password": T.StructType(ISSUED_BASE),
-    "set_phone": T.StructType(ISSUED_BASE + [T.StructField("new_phone", T.StringType())]),
-    "set_mail": T.StructType(ISSUED_BASE + [T.StructField("new_mail", T.StringType())]),
-}
-
 PASSWORD_ROUTES = ("POST /register/confirm", "POST /forgotPassword/confirm", "POST /user/changePassword/confirm")
 PHONE_ROUTE = "POST /user/setPhone/confirm"
+#: Each kind's table of issued tokens, the value it holds and the user's column it changes.
+KINDS = {
+    "password": ("set_password", "new_password_hash", "password_hash"),
+    "phone": ("set_phone", "new_phone", "phone"),
+    "mail": ("set_mail", "new_mail", "email"),
+}
 
 
-def _issued(df: DataFrame, kind: str) -> DataFrame:
-    """One issued row per digest (the lowest id), keyed as ``token_digest``."""
-    return df.groupBy(F.col("token_hash").alias("token_digest")).agg(F.min_by(F.struct(*df.columns), F.col("id")).alias("t"))
-
-
-def redeem_tokens(
-    league: League,
-    requests: DataFrame,
-    issued: Mapping[str, DataFrame],
-    password_hash: Callable[[Column], Column],
-) -> Result:
-    """Apply password and phone confirmations from the log to the issued-token
-    tables and the users.  ``issued`` maps set_password and set_phone to
-    their tables; ``password_hash`` maps the new-password column to the
-    stored hash."""
-    cmds = command_batch(requests, league, list(PASSWORD_ROUTES) + [PHONE_ROUTE])
-    cmds = cmds.withColumn("token_digest", token_digest(F.col("token"))).withColumn(
-        "kind", F.when(F.col("route") == PHONE_ROUTE, "phone").otherwise("password")
-    )
-    pw = _issued(issued["set_password"], "password").withColumn("kind", F.lit("password"))
-    ph = _issued(issued["set_phone"], "phone").withColumn("kind", F.lit("phone"))
-    c = cmds.join(pw.unionByName(ph, allowMissingColumns=True), ["token_digest", "kind"], "left")
-    pending = F.col("t.status") == "pending"
-    valid = pending & F.when(
-        F.col("kind") == "phone", F.col("t.expire_time") >= F.col("as_of")
-    ).otherwise(F.col("t.expire_time") > F.col("as_of"))
-    passed = F.col("pre").isNull() & F.col("t").isNotNull()
-    # A phone token changes state at its first presentation (used or expired);
-    # a password token only when redeemed.
-    c = first_per_key(c, passed & F.when(F.col("kind") == "phone", pending).otherwise(F.coalesce(valid, F.lit(False))), ["kind", "token_digest"])
-    won = F.col("is_first") & F.coalesce(valid, F.lit(False))
-    c = c.withColumn("outcome", outcome((~won, "invalid_token")))
-    c = c.withColumn("expires", F.col("is_first") & (F.col("kind") == "phone") & ~F.coalesce(valid, F.lit(False)))
-    resolved = materialize(
-        c.select(
-            "request_id",
-            "kind",
-            "outcome",
-            "expires",
-            F.col("t.id").alias("token_id"),
-            F.col("t.user_id").alias("user_id"),
-            F.col("t.new_phone").alias("new_phone"),
-            F.when(F.col("kind") == "password", password_hash(F.col("new_password"))).alias("new_hash"),
-        )
-    )
-    applied = resolved.where(F.col("outcome") == "applied")
-    last = applied.groupBy("user_id").agg(
-        F.max_by(F.col("new_phone"), F.when(F.col("kind") == "phone", F.col("request_id"))).alias("_phone"),
-        F.max_by(F.col("new_hash"), F.when(F.col("kind") == "password", F.col("request_id"))).alias("_hash"),
+def _presented(league: League, requests: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Every presentation of a token, in order of arrival within its kind."""
+    asked = command_batch(requests, league, [*PASSWORD_ROUTES, PHONE_ROUTE]).select(
+        F.when(F.col("route") == PHONE_ROUTE, "phone").otherwise("password").alias("kind"), F.col("request_id").alias("seq"), "as_of", "pre",
+        token_digest("token").alias("token_hash"),
     )
-    u = league["users"].join(last.withColumnRenamed("user_id", "id"), "id", "left")
-    users = u.withColumn("phone", F.coalesce("_phone", "phone")).withColumn(
-        "password_hash", F.coalesce("_hash", "password_hash")
-    )
-    marks = resolved.where((F.col("outcome") == "applied") | F.col("expires")).select(
-        "kind", F.col("token_id").alias("id"), F.when(F.col("expires"), "expired").otherwise("used").alias("_status")
+    opened = confirmations.groupBy(F.col("id").alias("seq")).agg(F.min(F.struct("received_at", "token")).alias("c")).select(
+        F.lit("mail").alias("kind"), "seq", F.col("c.received_at").alias("as_of"), F.lit(None).cast("string").alias("pre"),
+        token_digest("c.token").alias("token_hash"),
     )
+    return materialize(asked.unionByName(opened))
+
+
+def _issued(issued: Mapping[str, DataFrame]) -> DataFrame:
+    """All issued tokens in one form; of rows with one digest the lowest id counts."""
+    tables = []
+    for kind, (table, value, _) in KINDS.items():
+        row = F.struct(F.col("id").alias("token_id"), "user_id", "expire_time", "status", F.col(value).alias("value"))
+        tables.append(issued[table].groupBy("token_hash").agg(F.min(row).alias("t")).select(F.lit(kind).alias("kind"), "token_hash", "t.*"))
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def _first(presented: DataFrame, which: Column, name: str) -> DataFrame:
+    return presented.where(which).groupBy("kind", "token_id").agg(F.min("seq").alias(name))
+
+
+def _free_claims(claims: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``claims`` (token_id, user_id, value, seq) that go through: the first of
+    each token that finds its address free, or held by the same account."""
+    claims = materialize(claims.select("token_id", "user_id", "value", "seq", folded("value").alias("address")))
+    start = users.groupBy(folded("email").alias("address")).agg(F.min("id").alias("user_id")).withColumn("seq", F.lit(-1).cast("bigint"))
+    columns = ["address", "user_id", "seq"]
+    applied = claims.groupBy("token_id").agg(F.min("seq").alias("seq")).join(claims.drop("token_id"), "seq")
+    while True:
+        moves = start.unionByName(applied.select(*columns))
+        held = last_before(claims, moves.withColumn("holder", F.struct("user_id", F.col("seq").alias("since"))), "address", "seq", "holder")
+        others = held.where(F.col("holder.user_id") != F.col("user_id")).select("seq", F.col("holder.user_id").alias("other"), "holder.since")
+        latest = last_before(others, moves.select(F.col("user_id").alias("other"), "seq", F.col("seq").alias("moved")), "other", "seq", "moved")
+        taken = latest.where("moved = since").select("seq")
+        free = claims.join(taken, "seq", "left_anti")
+        again = materialize(free.groupBy("token_id").agg(F.min("seq").alias("seq")).join(claims.drop("token_id"), "seq"))
+        if again.select("seq").exceptAll(applied.select("seq")).unionByName(applied.select("seq").exceptAll(again.select("seq"))).isEmpty():
+            return again
+        applied = again
+
+
+def redeem_tokens(league: League, requests: DataFrame, issued: Mapping[str, DataFrame], confirmations: DataFrame) -> Result:
+    """Apply the password and phone confirmations of the log and the opened mail
+    links (``confirmations``) to the users and to the ``issued`` tables.
+
+    Outcomes are (kind, seq, outcome); seq is the request's or the link's id."""
+    presented = _presented(league, requests, confirmations)
+    # Junk and refused presentations don't meet the issued tokens.
+    sound = F.col("pre").isNull() & F.col("token_hash").isNotNull()
+    met = materialize(presented.where(sound).join(_issued(issued), ["kind", "token_hash"]).where("status = 'pending'"))
+    in_time = F.when(F.col("kind") == "password", F.col("expire_time") > F.col("as_of")).otherwise(F.col("expire_time") >= F.col("as_of"))
+    late = _first(met, (F.col("kind") != "password") & ~in_time, "late")
+    usable = met.where(in_time).join(late, ["kind", "token_id"], "left").where("late IS NULL OR seq < late")
+
+    simple = usable.where("kind != 'mail'")
+    used = simple.join(_first(simple, F.lit(True), "seq"), ["kind", "token_id", "seq"], "left_semi").select("kind", "token_id", "user_id", "value", "seq")
+    claims = usable.where("kind = 'mail'")
+    mails = _free_claims(claims, league["users"]).select(F.lit("mail").alias("kind"), "token_id", "user_id", "value", "seq")
+    applied = materialize(used.unionByName(mails))
 
-    def restate(table: str, kind: str) -> DataFrame:
-        t = issued[table].join(marks.where(F.col("kind") == kind).drop("kind"), "id", "left")
-        return t.withColumn("status", F.coalesce("_status", "status")).select(*issued[table].columns)
+    # A usable link whose token had not been redeemed before failed on its address.
+    redeemed = applied.where("kind = 'mail'").select("token_id", F.col("seq").alias("at"))
+    refused = claims.join(redeemed, "token_id", "left").where("at IS NULL OR seq < at").select("kind", "seq", F.lit("conflict").alias("result"))
+    results = applied.select("kind", "seq", F.lit("applied").alias("result")).unionByName(refused)
+    outcomes = presented.join(results, ["kind", "seq"], "left").select("kind", "seq", F.coalesce("pre", "result", F.lit("invalid_token")).alias("outcome"))
 
-    return Result(
-        resolved.select("request_id", "outcome"),
-        league.replace(users=conform(users, "users")),
-        ("users",),
-        {"set_password": restate("set_password", "password"), "set_phone": restate("set_phone", "phone")},
+    users, extras = league["users"], {}
+    marks = late.join(applied, ["kind", "token_id"], "left_anti").select("kind", "token_id", F.lit("expired").alias("_status")).unionByName(
+        applied.select("kind", "token_id", F.lit("used").alias("_status"))
     )
+    for kind, (table, _, column) in KINDS.items():
+        last = applied.where(F.col("kind") == kind).groupBy(F.col("user_id").alias("id")).agg(F.max_by("value", "seq").alias("_value"))
+        users = users.join(last, "id", "left").withColumn(column, F.coalesce("_value", column)).drop("_value")
+        own = marks.where(F.col("kind") == kind).select(F.col("token_id").alias("id"), "_status")
+        extras[table] = conform(issued[table].join(own, "id", "left").withColumn("status", F.coalesce("_status", "status")), table)
+    return Result(outcomes, league.replace(users=conform(users, "users")), ("users",), extras)

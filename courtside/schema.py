@@ -26,6 +26,15 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 TS = T.TimestampNTZType()
 
+_ISSUED = (
+    ("id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("token_hash", T.StringType()),
+    ("created_at", TS),
+    ("expire_time", TS),
+    ("status", T.StringType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "users": _schema(
         ("id", T.LongType()),
@@ -114,6 +123,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("expire_time", TS),
         ("last_used_at", TS),
     ),
+    # One-time tokens issued for a change, with the new value.
+    "set_password": _schema(*_ISSUED, ("new_password_hash", T.StringType())),
+    "set_phone": _schema(*_ISSUED, ("new_phone", T.StringType())),
+    "set_mail": _schema(*_ISSUED, ("new_mail", T.StringType())),
+    # Opened confirmation links, in order of arrival.
+    "mail_confirmations": _schema(("id", T.LongType()), ("received_at", TS), ("token", T.StringType())),
     "requests": _schema(
         ("request_id", T.LongType()),
         ("received_at", TS),
