@@ -102,8 +102,8 @@ def test_the_log_gives_what_one_request_at_a_time_gives(spark, name):
     assert [(k, got.get(k), v) for k, v in outcomes.items() if got.get(k) != v][:5] == [] and len(got) == len(outcomes)
     assert {tuple(r)[:3]: tuple(r)[3:] for r in found.timeline.collect()} == changes
     after = found.result.league
-    rows = after["match_assignments"].orderBy("id").collect()
-    assert {k: s for k, s in statuses.items() if (k, s) not in {((r["match_id"], r["referee_id"]), r["assignment_status"]) for r in rows}} == {}
+    final = {((r["match_id"], r["referee_id"]), r["assignment_status"]) for r in after["match_assignments"].collect()}
+    assert set(statuses.items()) <= final
     assert {r["id"]: r["status"] for r in after["matches"].orderBy("id", ascending=False).collect()} == matches
     if name == "busy":
         assert found.result.outcomes.where("kind = 'submit_scores' AND outcome = 'applied'").count() == 4
