@@ -7,6 +7,8 @@ The jobs fix the report parameters to the snapshot's own clock
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from courtside.operators import (
     assignments,
     bookings,
     crew_log,
+    crew_proposals,
     ingest,
     match_changes,
     matches,
@@ -30,9 +33,9 @@ from courtside.operators import (
 )
 from courtside.plans import payout_cycle as payout_cycle_plan
 from courtside.plans import replay
-from courtside.sources import snapshot
+from courtside.sources import additions, snapshot
 from courtside.streaming import feeds
-from courtside.operators.commands import Result, materialize
+from courtside.operators.commands import Result, materialize, parse_log
 from courtside.operators.ingest import all_typed_commands, parse_requests, quarantined
 from courtside.schema import DEFAULT_AS_OF
 from courtside.session import new_work_path
@@ -369,6 +372,38 @@ def write_league_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.write_league_snapshot(load_league(spark, root), new_work_path(spark, "league_snapshot"))
 
 
+# The jobs that only add rows, each run over the stored league.
+INSERTS = {
+    "register_users": account_changes.register_users,
+    "add_licenses": referee_changes.add_licenses,
+    "add_availability": referee_changes.add_availability,
+    "add_reviews": referee_changes.add_reviews,
+    "add_teams": match_changes.add_teams,
+    "add_venues": match_changes.add_venues,
+    "schedule_matches": match_changes.schedule_matches,
+    "assign_referees": match_changes.assign_referees,
+    "add_wage_versions": payout_changes.add_wage_versions,
+    "settle_all_completed": lambda league, log: payout_changes.settle_all_completed(league),
+}
+
+
+def merge_added_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Run the insert jobs, then write the league with all their rows as a new
+    snapshot; returns the row counts per table before and after."""
+    league, log = load_league(spark, root), parse_log(load_requests(spark, root))
+
+    def save(name: str) -> str:
+        folder = new_work_path(spark, name)
+        write_result(INSERTS[name](league, log), folder)
+        return folder
+
+    with ThreadPoolExecutor(max_workers=snapshot.WRITERS) as pool:
+        added = additions.read_added(spark, list(pool.map(save, INSERTS)))
+    target = new_work_path(spark, "merged_league")
+    snapshot.write_league_snapshot(additions.merge_added(league, added), target)
+    return additions.merge_report(league, added, load_league(spark, target))
+
+
 def payout_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Send, confirm and report June 2026 from the log; payouts after each step
     are written out."""
@@ -424,3 +459,8 @@ def payout_exceptions(spark: SparkSession, root: str) -> DataFrame:
 def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Gyms, teams and referees booked for two matches at the same time."""
     return bookings.schedule_conflicts(load_league(spark, root))
+
+
+def propose_crews(spark: SparkSession, root: str) -> DataFrame:
+    """A free, licensed referee for every open crew place of the upcoming matches."""
+    return crew_proposals.propose_crews(load_league(spark, root), DEFAULT_AS_OF)

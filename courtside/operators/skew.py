@@ -113,3 +113,23 @@ def last_before(asks: DataFrame, facts: DataFrame, key: str, order: str, value:
     carry = tails.select(key, "_seg", F.last("_tail", ignorenulls=True).over(across).alias("_carry"))
     found = both.withColumn("_in", F.last(value, ignorenulls=True).over(inner)).where("_ask").join(carry, [key, "_seg"], "left")
     return found.withColumn(value, F.coalesce("_in", "_carry")).drop("_ask", "_seg", "_in", "_carry")
+
+
+# Parts in which the rows of one key are numbered.
+NUMBER_PARTS = 64
+
+
+def numbered(df: DataFrame, key: str, unique: str, name: str, parts: int = NUMBER_PARTS) -> DataFrame:
+    """Number the rows of each ``key`` 1, 2, ... in column ``name``, in no particular
+    but repeatable order; ``unique`` tells the rows of a key apart.
+
+    Rows are numbered within (key, part of the hash of ``unique``), and each part
+    starts behind the sizes of the parts before it, so a hot key is spread."""
+    d = df.withColumn("_part", F.pmod(F.xxhash64(unique), F.lit(parts)))
+    sizes = d.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(key, "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(key, "_part").orderBy(unique))
+    return d.withColumn("_nth", within).join(starts, [key, "_part"]).withColumn(name, F.col("_start") + F.col("_nth")).drop(
+        "_part", "_nth", "_start"
+    )
