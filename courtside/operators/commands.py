@@ -183,6 +183,24 @@ def command_batch(
     )
 
 
+def valid_commands(
+    requests: DataFrame | ParsedLog, league: League, routes: Iterable[str], public: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """``command_batch`` in two parts: commands that passed ingest, value rules and
+    session, and the rejected ones.  Rejected commands often lack the keys that the
+    guards join on; kept apart, they cannot pile up there under null."""
+    batch = command_batch(requests, league, routes, public)
+    return batch.where(F.col("pre").isNull()), batch.where(F.col("pre").isNotNull())
+
+
+def with_rejected(resolved: DataFrame, rejected: DataFrame, *carried: str) -> DataFrame:
+    """Resolved commands plus the rejected ones, whose outcome is their failed check.
+    Of their other columns they keep ``carried``; the rest is null for them."""
+    return resolved.unionByName(
+        rejected.select("request_id", *carried, F.col("pre").alias("outcome")), allowMissingColumns=True
+    )
+
+
 def first_per_key(df: DataFrame, eligible: Column, keys: list[str], order: str = "request_id", name: str = "is_first") -> DataFrame:
     """Flag the eligible row with the smallest ``order`` in each key group.
 

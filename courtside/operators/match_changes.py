@@ -21,6 +21,8 @@ from courtside.operators.commands import (
     outcome,
     pair_status,
     set_pair_status,
+    valid_commands,
+    with_rejected,
 )
 from courtside.operators.payout_changes import settle_matches
 from courtside.operators.skew import segmented_lag
@@ -34,7 +36,7 @@ MOST_POINTS = 2**31 - 1
 def add_teams(league: League, requests: DataFrame) -> Result:
     """New teams; a (name, city) pair already stored or created earlier in the
     batch, compared without case and trailing spaces, is ``conflict``."""
-    cmds = command_batch(requests, league, ["POST /admin/teams"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/teams"])
     stored = (
         league["teams"]
         .select(folded("name").alias("k_name"), folded("city").alias("k_city"))
@@ -48,7 +50,7 @@ def add_teams(league: League, requests: DataFrame) -> Result:
     c = c.withColumn("outcome", outcome((F.col("stored").isNotNull() | ~F.col("is_first"), "conflict")))
     base = next_id_base(league["teams"].select("id"))
     c = c.withColumn("team_id", F.when(F.col("outcome") == "applied", F.lit(base + 1) + F.col("request_id")))
-    resolved = materialize(c.select("request_id", "name", "city", "outcome", "team_id"))
+    resolved = materialize(with_rejected(c.select("request_id", "name", "city", "outcome", "team_id"), rejected))
     new = resolved.where(F.col("outcome") == "applied").select(F.col("team_id").alias("id"), "name", "city")
     added = conform(new, "teams")
     teams = league["teams"].unionByName(added)
@@ -129,25 +131,24 @@ def resolve_keys(league: League, requests: DataFrame) -> DataFrame:
 def schedule_matches(league: League, requests: DataFrame) -> Result:
     """New scheduled fixtures; unknown team or gym names are ``not_found``.
     Times are stored as UTC; home may equal away and overlaps are allowed."""
-    cmds = command_batch(requests, league, ["POST /admin/matches"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/matches"])
     c = _resolve(cmds, league)
     miss = F.col("home_team_id").isNull() | F.col("away_team_id").isNull() | F.col("venue_id").isNull()
     c = c.withColumn("outcome", outcome((miss, "not_found")))
     base = next_id_base(league["matches"].select("id"))
     c = c.withColumn("match_id", F.when(F.col("outcome") == "applied", F.lit(base + 1) + F.col("request_id")))
-    resolved = materialize(
-        c.select(
-            "request_id",
-            "outcome",
-            "match_id",
-            rfc3339_utc("match_start").alias("match_start"),
-            rfc3339_utc("match_end").alias("match_end"),
-            F.col("match_level").alias("level_of_match"),
-            "venue_id",
-            "home_team_id",
-            "away_team_id",
-        )
+    fixtures = c.select(
+        "request_id",
+        "outcome",
+        "match_id",
+        rfc3339_utc("match_start").alias("match_start"),
+        rfc3339_utc("match_end").alias("match_end"),
+        F.col("match_level").alias("level_of_match"),
+        "venue_id",
+        "home_team_id",
+        "away_team_id",
     )
+    resolved = materialize(with_rejected(fixtures, rejected))
     new = resolved.where(F.col("outcome") == "applied").select(
         F.col("match_id").alias("id"),
         "match_start",
@@ -189,7 +190,7 @@ def reschedule_matches(league: League, requests: DataFrame) -> Result:
     The current times before a command are those of the previous eligible
     command for the same match (``segmented_lag``, which stays spread out
     when one match has very many commands)."""
-    cmds = command_batch(requests, league, ["POST /admin/match/reschedule"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/match/reschedule"])
     c = (
         cmds.withColumn("new_start", rfc3339_utc("match_start"))
         .withColumn("new_end", rfc3339_utc("match_end"))
@@ -211,7 +212,7 @@ def reschedule_matches(league: League, requests: DataFrame) -> Result:
     c = c.join(e, "request_id", "left")
     same = (F.col("before_start") == F.col("new_start")) & (F.col("before_end") == F.col("new_end"))
     c = c.withColumn("outcome", outcome((~eligible | F.coalesce(same, F.lit(False)), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "new_start", "new_end", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "new_start", "new_end", "outcome"), rejected))
     last = (
         resolved.where(F.col("outcome") == "applied")
         .groupBy(F.col("match_id").alias("id"))
@@ -239,12 +240,12 @@ def _cancel(league: League, applied_matches: DataFrame) -> tuple[DataFrame, Data
 def cancel_matches(league: League, requests: DataFrame) -> Result:
     """Cancel a match that exists and is not yet cancelled (completed ones too)
     together with all its assignments; otherwise ``not_found``."""
-    cmds = command_batch(requests, league, ["POST /admin/match/cancel"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/match/cancel"])
     c = cmds.join(_match_state(league).select("match_id", "match_status"), "match_id", "left")
     eligible = F.col("pre").isNull() & F.col("match_status").isNotNull() & (F.col("match_status") != "cancelled")
     c = first_per_key(c, eligible, ["match_id"])
     c = c.withColumn("outcome", outcome((~F.col("is_first"), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "outcome"), rejected))
     matches, assignments = _cancel(league, resolved.where(F.col("outcome") == "applied"))
     return Result(
         resolved.select("request_id", "outcome"),
@@ -284,7 +285,7 @@ def assign_referees(league: League, requests: DataFrame) -> Result:
     on the request day (``forbidden``); the role is crew_chief or umpire
     (``not_found``); the (match, referee) pair has no row in any status, stored
     or added earlier (``conflict``); match and referee exist (``constraint``)."""
-    cmds = command_batch(requests, league, ["POST /admin/match/assign"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/match/assign"])
     stored = league["match_assignments"].select("match_id", "referee_id").distinct().withColumn("stored", F.lit(True))
     matches = league["matches"].select(F.col("id").alias("match_id")).distinct().withColumn("match_exists", F.lit(True))
     c = (
@@ -306,7 +307,7 @@ def assign_referees(league: League, requests: DataFrame) -> Result:
         passes = passes & ~cond
     c = first_per_key(c, passes, ["match_id", "referee_id"])
     c = c.withColumn("outcome", outcome(*guards, (~F.col("is_first"), "conflict")))
-    resolved = materialize(c.select("request_id", "match_id", "referee_id", "role_code", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "referee_id", "role_code", "outcome"), rejected))
     base = next_id_base(league["match_assignments"].select("id"))
     new = resolved.where(F.col("outcome") == "applied").select(
         (F.lit(base + 1) + F.col("request_id")).alias("id"),
@@ -328,7 +329,7 @@ def assign_referees(league: League, requests: DataFrame) -> Result:
 def respond_to_assignments(league: League, requests: DataFrame) -> Result:
     """A licensed referee accepts or declines its pending assignment to a match;
     anything but pending is ``not_found``."""
-    cmds = command_batch(requests, league, ["POST /referee/assignment/respond"])
+    cmds, rejected = valid_commands(requests, league, ["POST /referee/assignment/respond"])
     c = (
         cmds.join(caller_users(league).select("caller", F.col("caller_referee").alias("referee_id")), "caller", "left")
         .join(licence_expiry(league), "referee_id", "left")
@@ -337,7 +338,7 @@ def respond_to_assignments(league: League, requests: DataFrame) -> Result:
     licensed = licensed_on("referee_id_expiry")
     c = first_per_key(c, F.col("pre").isNull() & licensed & (F.col("pair_status") == "pending"), ["match_id", "referee_id"])
     c = c.withColumn("outcome", outcome((~licensed, "forbidden"), (~F.col("is_first"), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "referee_id", "accept", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "referee_id", "accept", "outcome"), rejected))
     applied = resolved.where(F.col("outcome") == "applied")
     a = set_pair_status(
         league["match_assignments"], applied, F.when(F.col("accept"), "accepted").otherwise("declined")
@@ -357,7 +358,7 @@ def cancel_assignments(league: League, requests: DataFrame) -> Result:
     """Referees withdraw their accepted assignment; admins revoke one in any
     status but cancelled.  The first command that finds its pair in such a
     state cancels it; every other is ``not_found``."""
-    cmds = command_batch(requests, league, [REFEREE_CANCEL, ADMIN_REVOKE])
+    cmds, rejected = valid_commands(requests, league, [REFEREE_CANCEL, ADMIN_REVOKE])
     c = cmds.join(caller_users(league).select("caller", "caller_referee"), "caller", "left").withColumn(
         "referee_id", F.when(F.col("route") == REFEREE_CANCEL, F.col("caller_referee")).otherwise(F.col("referee_id"))
     )
@@ -367,7 +368,7 @@ def cancel_assignments(league: League, requests: DataFrame) -> Result:
     ).otherwise(F.col("pair_status").isNotNull() & (F.col("pair_status") != "cancelled"))
     c = first_per_key(c, F.coalesce(eligible, F.lit(False)), ["match_id", "referee_id"])
     c = c.withColumn("outcome", outcome((~F.col("is_first"), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "referee_id", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "referee_id", "outcome"), rejected))
     a = set_pair_status(league["match_assignments"], resolved.where(F.col("outcome") == "applied"), F.lit("cancelled"))
     return Result(
         resolved.select("request_id", "outcome"),
@@ -378,11 +379,11 @@ def cancel_assignments(league: League, requests: DataFrame) -> Result:
 
 def mark_noshows(league: League, requests: DataFrame) -> Result:
     """An accepted assignment becomes noshow; its payout, if any, stays."""
-    cmds = command_batch(requests, league, ["POST /admin/assignment/noshow"])
+    cmds, rejected = valid_commands(requests, league, ["POST /admin/assignment/noshow"])
     c = cmds.join(pair_status(league["match_assignments"]), ["match_id", "referee_id"], "left")
     c = first_per_key(c, F.col("pre").isNull() & (F.col("pair_status") == "accepted"), ["match_id", "referee_id"])
     c = c.withColumn("outcome", outcome((~F.col("is_first"), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "referee_id", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "match_id", "referee_id", "outcome"), rejected))
     a = set_pair_status(league["match_assignments"], resolved.where(F.col("outcome") == "applied"), F.lit("noshow"))
     return Result(
         resolved.select("request_id", "outcome"),
@@ -398,7 +399,7 @@ def submit_scores(league: League, requests: DataFrame) -> Result:
     can complete).  Points that the matches table cannot hold are
     ``invalid_payload``.  The first valid submission per match stores the points,
     completes the match and settles it into pending payouts."""
-    cmds = command_batch(requests, league, ["POST /referee/match/score"])
+    cmds, rejected = valid_commands(requests, league, ["POST /referee/match/score"])
     too_many = F.greatest(F.abs("home_team_points"), F.abs("away_team_points")) > MOST_POINTS
     chiefs = (
         league["match_assignments"]
@@ -418,7 +419,8 @@ def submit_scores(league: League, requests: DataFrame) -> Result:
     )
     c = first_per_key(c, F.col("pre").isNull() & ~too_many & allowed & (F.col("match_status") != "completed"), ["match_id"])
     c = c.withColumn("outcome", outcome((too_many, "invalid_payload"), (~allowed, "forbidden"), (~F.col("is_first"), "not_found")))
-    resolved = materialize(c.select("request_id", "match_id", "home_team_points", "away_team_points", "outcome"))
+    scores = c.select("request_id", "match_id", "home_team_points", "away_team_points", "outcome")
+    resolved = materialize(with_rejected(scores, rejected, "match_id"))
     applied = resolved.where(F.col("outcome") == "applied")
     scored = applied.select(
         F.col("match_id").alias("id"),

@@ -10,7 +10,6 @@ from courtside.functions.columns import iso_date, license_code
 from courtside.operators.commands import (
     Result,
     caller_users,
-    command_batch,
     conform,
     first_per_key,
     licence_expiry,
@@ -18,6 +17,8 @@ from courtside.operators.commands import (
     materialize,
     next_id_base,
     outcome,
+    valid_commands,
+    with_rejected,
 )
 from courtside.sources.league import League
 
@@ -28,7 +29,7 @@ def add_licenses(league: League, requests: DataFrame) -> Result:
     five names, exact case (``not_found``); the number must be new, stored or
     applied earlier in the batch (``conflict``).  Issued on the request day,
     valid one year."""
-    cmds = command_batch(requests, league, ["POST /referee/license"])
+    cmds, rejected = valid_commands(requests, league, ["POST /referee/license"])
     stored = league["licenses"].select("license_number").distinct().withColumn("stored", F.lit(True))
     c = (
         cmds.join(caller_users(league).select("caller", "caller_referee"), "caller", "left")
@@ -46,7 +47,7 @@ def add_licenses(league: League, requests: DataFrame) -> Result:
         passes = passes & ~cond
     c = first_per_key(c, passes, ["license_number"])
     c = c.withColumn("outcome", outcome(*guards, (~F.col("is_first"), "conflict")))
-    resolved = materialize(c.select("request_id", "as_of", "caller_referee", "license_number", "kind", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "as_of", "caller_referee", "license_number", "kind", "outcome"), rejected))
     base = next_id_base(league["licenses"].select("id"))
     new = resolved.where(F.col("outcome") == "applied").select(
         (F.lit(base + 1) + F.col("request_id")).alias("id"),
@@ -66,7 +67,7 @@ def add_licenses(league: League, requests: DataFrame) -> Result:
 def add_availability(league: League, requests: DataFrame) -> Result:
     """Days offered by referees holding a licence valid on the request day
     (else ``forbidden``).  A day already offered is applied and kept once."""
-    cmds = command_batch(requests, league, ["POST /referee/availability"])
+    cmds, rejected = valid_commands(requests, league, ["POST /referee/availability"])
     c = (
         cmds.join(caller_users(league).select("caller", "caller_referee"), "caller", "left")
         .join(licence_expiry(league, "caller_referee"), "caller_referee", "left")
@@ -78,7 +79,7 @@ def add_availability(league: League, requests: DataFrame) -> Result:
     ).distinct().withColumn("stored", F.lit(True))
     c = c.join(stored, ["caller_referee", "available_date"], "left")
     c = first_per_key(c, (F.col("outcome") == "applied") & F.col("stored").isNull(), ["caller_referee", "available_date"])
-    resolved = materialize(c.select("request_id", "caller_referee", "available_date", "outcome", "is_first"))
+    resolved = materialize(with_rejected(c.select("request_id", "caller_referee", "available_date", "outcome", "is_first"), rejected))
     base = next_id_base(league["availability"].select("id"))
     new = resolved.where(F.col("is_first")).select(
         (F.lit(base + 1) + F.col("request_id")).alias("id"),
@@ -98,12 +99,12 @@ def add_availability(league: League, requests: DataFrame) -> Result:
 def remove_availability(league: League, requests: DataFrame) -> Result:
     """Remove the caller's offered day; an absent day is still ``applied`` and no
     licence is needed."""
-    cmds = command_batch(requests, league, ["DELETE /referee/availability"])
+    cmds, rejected = valid_commands(requests, league, ["DELETE /referee/availability"])
     c = cmds.join(caller_users(league).select("caller", "caller_referee"), "caller", "left").withColumn(
         "available_date", iso_date("date")
     )
     c = c.withColumn("outcome", outcome())
-    resolved = materialize(c.select("request_id", "caller_referee", "available_date", "outcome"))
+    resolved = materialize(with_rejected(c.select("request_id", "caller_referee", "available_date", "outcome"), rejected))
     gone = resolved.where(F.col("outcome") == "applied").select(
         F.col("caller_referee").alias("referee_id"), "available_date"
     )
@@ -120,7 +121,7 @@ def add_reviews(league: League, requests: DataFrame) -> Result:
     (``invalid_payload``); the match exists (``not_found``) and is completed
     (``invalid_payload``); the referee has an accepted assignment to it
     (``forbidden``).  Repeat reviews are allowed."""
-    cmds = command_batch(requests, league, ["POST /user/rate"])
+    cmds, rejected = valid_commands(requests, league, ["POST /user/rate"])
     m = league["matches"].select(F.col("id").alias("match_id"), F.col("status").alias("match_status")).dropDuplicates(
         ["match_id"]
     )
@@ -143,7 +144,7 @@ def add_reviews(league: League, requests: DataFrame) -> Result:
     )
     base = next_id_base(league["reviews"].select("id"))
     c = c.withColumn("review_id", F.when(F.col("outcome") == "applied", F.lit(base + 1) + F.col("request_id")))
-    resolved = materialize(c.select("request_id", "as_of", "caller", "referee_id", "match_id", "rating", "outcome", "review_id"))
+    resolved = materialize(with_rejected(c.select("request_id", "as_of", "caller", "referee_id", "match_id", "rating", "outcome", "review_id"), rejected))
     new = resolved.where(F.col("outcome") == "applied").select(
         F.col("review_id").alias("id"),
         "referee_id",

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators import account_changes, match_changes, payout_changes, referee_changes
+from courtside.operators import account_changes, commands, match_changes, payout_changes, referee_changes
 from courtside.sources.league import load_league, load_requests
 from tests import fixtures, serial
 from tests.conftest import data_root
@@ -153,3 +153,28 @@ def test_account_status(spark, root):
 
     got = {r["email"]: r["status"] for r in account_status(load_league(spark, root), load_requests(spark, root)).collect()}
     assert got == serial.account_status(serial.load(root))
+
+
+GUARDED = {
+    "register_users": account_changes.register_users,
+    "add_availability": referee_changes.add_availability,
+    "assign_referees": match_changes.assign_referees,
+    "submit_scores": match_changes.submit_scores,
+}
+
+
+@pytest.mark.parametrize("name", sorted(GUARDED))
+def test_rejected_commands_skip_the_guards(spark, monkeypatch, name):
+    """With the rejected part taken away, only valid commands come out of the guards."""
+    parts = []
+
+    def without_rejected(*args, **kwargs):
+        parts.extend(commands.valid_commands(*args, **kwargs))
+        return parts[0], parts[1].limit(0)
+
+    for module in (account_changes, match_changes, referee_changes):
+        monkeypatch.setattr(module, "valid_commands", without_rejected)
+    outcomes = _run(spark, os.path.join(data_root(), "sf0.001"), GUARDED[name]).outcomes
+    valid, rejected = parts
+    assert valid.where(F.col("pre").isNotNull()).isEmpty() and not rejected.isEmpty()
+    assert _outcomes(outcomes, "request_id").keys() == _outcomes(valid, "request_id").keys()
