@@ -87,10 +87,13 @@ class ParsedLog:
     kinds to the same log: ``checked`` holds every body-bearing request with
     its ingest outcome, payload and value-rule check; ``bodyless`` the
     requests of routes without a body.  Both are saved to the checkpoint
-    folder, so each kind reads them instead of parsing the raw log again."""
+    folder, so each kind reads them instead of parsing the raw log again.
+    ``verdicts`` (request_id, verdict, user_id), if given, replaces the session
+    check against the league's tables."""
 
     checked: DataFrame
     bodyless: DataFrame
+    verdicts: DataFrame | None = None
 
 
 def parse_log(requests: DataFrame) -> ParsedLog:
@@ -108,6 +111,16 @@ def _bodyless(requests: DataFrame, routes: list[str]) -> DataFrame:
     )
 
 
+def _verdicts(base: DataFrame, requests: DataFrame | ParsedLog, league: League, routes: list[str]) -> DataFrame:
+    if isinstance(requests, ParsedLog):
+        wanted = F.col("route").isin(routes)
+        tokens = requests.checked.where(wanted).select("token").unionByName(requests.bodyless.where(wanted).select("token"))
+    else:
+        tokens = requests.where(route_filter(routes)).select("token")
+    asked = base.select("request_id", "received_at", "path", F.col("session_token").alias("token"))
+    return request_verdicts(asked, league, tokens=tokens)
+
+
 def command_batch(
     requests: DataFrame | ParsedLog, league: League, routes: Iterable[str], public: bool = False
 ) -> DataFrame:
@@ -153,15 +166,11 @@ def command_batch(
     if public:
         checked = base.withColumn("verdict", F.lit("public")).withColumn("caller", F.lit(None).cast("bigint"))
     else:
-        if isinstance(requests, ParsedLog):
-            tokens = requests.checked.where(F.col("route").isin(routes)).select("token").unionByName(
-                requests.bodyless.where(F.col("route").isin(routes)).select("token")
-            )
+        if isinstance(requests, ParsedLog) and requests.verdicts is not None:
+            v = requests.verdicts
         else:
-            tokens = requests.where(route_filter(routes)).select("token")
-        v = request_verdicts(
-            base.select("request_id", "received_at", "path", F.col("session_token").alias("token")), league, tokens=tokens
-        ).select(
+            v = _verdicts(base, requests, league, routes)
+        v = v.select(
             "request_id",
             "verdict",
             # A request without a user gets a key of its own that matches none, so

@@ -7,11 +7,13 @@ payouts, and the session removals (logouts, account deletions) last.  After
 each kind the tables it changed are saved to the checkpoint folder, so the
 plan of the next kind starts from stored data and never grows with the chain.
 
-Within one kind the serial semantics are exact.  Across kinds the log is
-applied in this fixed order rather than interleaved request by request; a
-caller that needs closer interleaving passes ``slices`` and the log is cut
-into that many consecutive request-id ranges, each replayed in full before
-the next.
+Sessions and roles are judged as of each request: what an admin sent before
+applying as referee still counts, and a session ends with its logout.  All
+requests about crews, cancelled matches and scores are applied together in
+arrival order.  The other kinds are each exact by themselves but follow one
+another over the whole log; a caller that needs them closer passes ``slices``, and
+the log is cut into that many consecutive request-id ranges, each replayed in full
+before the next.
 """
 
 from __future__ import annotations
@@ -22,12 +24,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators import account_changes, match_changes, payout_changes, referee_changes
+from courtside.operators import account_changes, crew_log, match_changes, payout_changes, referee_changes
 from courtside.operators.commands import ParsedLog, Result, materialize, parse_log
+from courtside.operators.session_log import with_promotions, with_sessions
 from courtside.sources.league import League
 
 Step = Callable[[League, DataFrame | ParsedLog], Result]
 
+
+def _crews(league: League, log: DataFrame | ParsedLog) -> Result:
+    return crew_log.crew_log(league, log).result
+
+
 # Command kinds in replay order, with the routes each one consumes.
 STEPS: tuple[tuple[str, Step], ...] = (
     ("register_users", account_changes.register_users),
@@ -41,12 +49,7 @@ STEPS: tuple[tuple[str, Step], ...] = (
     ("add_wage_versions", payout_changes.add_wage_versions),
     ("schedule_matches", match_changes.schedule_matches),
     ("reschedule_matches", match_changes.reschedule_matches),
-    ("assign_referees", match_changes.assign_referees),
-    ("respond_to_assignments", match_changes.respond_to_assignments),
-    ("cancel_assignments", match_changes.cancel_assignments),
-    ("mark_noshows", match_changes.mark_noshows),
-    ("cancel_matches", match_changes.cancel_matches),
-    ("submit_scores", match_changes.submit_scores),
+    ("crew_log", _crews),
     ("add_reviews", referee_changes.add_reviews),
     ("send_payouts", payout_changes.send_payouts),
     ("reconcile_payouts", payout_changes.reconcile_payouts),
@@ -59,11 +62,15 @@ def apply_kinds(league: League, requests: DataFrame, steps: tuple[tuple[str, Ste
     """Apply each kind in turn; returns the final league and one outcome row per
     command: (request_id, kind, outcome)."""
     outcomes = []
-    log = parse_log(requests)
+    log = with_sessions(league, parse_log(requests))
     for kind, step in steps:
         result = step(league, log)
         league = league.replace(**{t: materialize(result.league[t]) for t in result.changed})
-        outcomes.append(result.outcomes.select("request_id", F.lit(kind).alias("kind"), "outcome"))
+        if kind == "promote_referees":
+            log = with_promotions(log, result.outcomes)
+        # Several kinds applied together name their own.
+        name = F.col("kind") if "kind" in result.outcomes.columns else F.lit(kind).alias("kind")
+        outcomes.append(result.outcomes.select("request_id", name, "outcome"))
     return league, reduce(DataFrame.unionByName, outcomes)
 
 

@@ -152,3 +152,19 @@ def test_replay_gives_one_outcome_per_command_and_a_clean_audit(spark):
     # are sent the session belongs to a referee and admin routes are refused.
     sends = {r["outcome"] for r in outcomes.where(F.col("kind") == "send_payouts").collect()}
     assert sends == {"forbidden"}
+
+
+def test_replay_judges_sessions_as_of_each_request(spark):
+    from courtside.plans.replay import replay_request_log
+    from tests import fixtures
+
+    root = fixtures.write()
+    log = load_requests(spark, root)
+    # The made-up admin now applies as referee, and accounts are left, after all else.
+    late = F.col("path").isin("/user/applyReferee", "/user/logout") | (F.col("method") == "DELETE") & F.col("path").startswith("/user")
+    moved = log.withColumn("request_id", F.when(late, F.col("request_id") + 100_000).otherwise(F.col("request_id")))
+    _, outcomes = replay_request_log(load_league(spark, root), moved)
+    found = outcomes.groupBy("kind").agg(F.collect_set("outcome").alias("outcomes")).collect()
+    by_kind = {r["kind"]: set(r["outcomes"]) for r in found}
+    for kind in ("send_payouts", "add_teams", "submit_scores", "promote_referees", "deactivate_users"):
+        assert "applied" in by_kind[kind], (kind, by_kind[kind])
