@@ -10,8 +10,12 @@ changed tables and the outcomes to a new folder with a completion marker.
 A micro-batch that already has a completed folder (a replay after a restart)
 is skipped.  An attempt that died half-way leaves a folder without the
 marker; the retry writes to a fresh folder, and readers only ever see
-completed ones.  Batches arrive in log order, so applying them one after the
-other gives the same tables and outcomes as the batch job over the whole log.
+completed ones.
+
+Every batch rewrites the tables it maintains, so by default a batch takes all
+files that wait: the cost then follows the size of the log, not its number of
+files, and requests that arrived in several files are applied in request order.
+Smaller batches apply their files one after the other, as they come.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from courtside.operators.commands import materialize
 from courtside.operators.ingest import route_filter
 from courtside.schema import SCHEMAS
 from courtside.sources.league import League
@@ -79,14 +84,17 @@ def start_command_stream(
     apply: Apply,
     routes: list[str],
     tables: tuple[str, ...],
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over ``source``, one Parquet file or a folder of them;
     ``apply`` maps (league, micro-batch
-    of requests) to (new league, outcome rows)."""
+    of requests) to (new league, outcome rows).  A micro-batch takes all waiting
+    files, or ``files_per_trigger`` of them."""
     state_dir = state_dir.rstrip("/")
-    reader = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS["requests"])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_file(spark, source):
         # A stream watches folders; this one holds other tables too.
         source, _, name = source.rpartition("/")
@@ -101,7 +109,8 @@ def start_command_stream(
         if batch_id in completed_batches(spark, state_dir):
             return
         league = current_league(spark, base, state_dir, tables)
-        new_league, outcomes = apply(league, batch)
+        # Saved once: every use of a micro-batch would read and deduplicate its files again.
+        new_league, outcomes = apply(league, materialize(batch))
         out = {t: new_league[t] for t in tables}
         out["outcomes"] = outcomes
         write_tables(out, f"{state_dir}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}")

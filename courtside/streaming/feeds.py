@@ -69,7 +69,7 @@ def stream_score_feed(
 
 
 def stream_bank_confirmations(
-    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, base: League, state_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Apply bank confirmations as they arrive; one outcome per confirmation."""
     q = start_command_stream(

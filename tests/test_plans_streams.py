@@ -69,9 +69,9 @@ def test_confirmation_stream_equals_batch_and_restart_changes_nothing(spark):
     src = spark.read.schema(SCHEMAS["requests"]).parquet(f"{folder}/*")
     flat = tempfile.mkdtemp(prefix="flat-log-")
     src.repartition(3, "request_id").sortWithinPartitions("request_id").write.mode("overwrite").parquet(flat + "/log")
-    out = feeds.stream_bank_confirmations(spark, flat + "/log", league, state)
+    out = feeds.stream_bank_confirmations(spark, flat + "/log", league, state, files_per_trigger=1)
     assert _same(out, batch.outcomes)
-    again = feeds.stream_bank_confirmations(spark, flat + "/log", league, state)
+    again = feeds.stream_bank_confirmations(spark, flat + "/log", league, state, files_per_trigger=1)
     assert _same(again, out)
 
 
@@ -137,6 +137,31 @@ def test_score_stream_over_several_batches_equals_batch(spark):
     assert _same(again, out)
 
 
+def _latest_first(root_folder: str) -> str:
+    """The made-up log in four files, of which the one with the latest requests arrives first."""
+    src = _made_up_log_in_files(root_folder, 4)
+    for i, name in enumerate(sorted(os.listdir(src), reverse=True)):
+        os.utime(os.path.join(src, name), (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    return src
+
+
+def _applied_together(spark, feed, operator):
+    from courtside.streaming.commands import completed_batches
+    from tests import fixtures
+
+    root = fixtures.write()
+    league = load_league(spark, root)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    out = feed(spark, _latest_first(folder), league, f"{folder}/state")
+    assert len(completed_batches(spark, f"{folder}/state")) == 1
+    batch = operator(league, load_requests(spark, root)).outcomes
+    assert _same(out, batch.select(*out.columns))
+
+
+def test_waiting_confirmations_are_applied_together_in_request_order(spark):
+    _applied_together(spark, feeds.stream_bank_confirmations, payout_changes.reconcile_payouts)
+
+
 def test_replay_gives_one_outcome_per_command_and_a_clean_audit(spark):
     from courtside.operators.quality import constraint_audit
     from courtside.plans.replay import replay_request_log
