@@ -162,6 +162,10 @@ def test_waiting_confirmations_are_applied_together_in_request_order(spark):
     _applied_together(spark, feeds.stream_bank_confirmations, payout_changes.reconcile_payouts)
 
 
+def test_waiting_scores_are_applied_together_in_request_order(spark):
+    _applied_together(spark, feeds.stream_score_feed, match_changes.submit_scores)
+
+
 def test_replay_gives_one_outcome_per_command_and_a_clean_audit(spark):
     from courtside.operators.quality import constraint_audit
     from courtside.plans.replay import replay_request_log
