@@ -166,6 +166,21 @@ def test_waiting_scores_are_applied_together_in_request_order(spark):
     _applied_together(spark, feeds.stream_score_feed, match_changes.submit_scores)
 
 
+def test_waiting_commands_are_applied_together(spark, monkeypatch):
+    from tests import fixtures
+
+    batches = []
+
+    def counted(league, batch):
+        batches.append(batch.count())
+        return league, batch.selectExpr("request_id", "path AS kind", "'applied' AS outcome")
+
+    monkeypatch.setattr(feeds, "apply_kinds", counted)
+    folder = tempfile.mkdtemp(prefix="stream-")
+    out = feeds.apply_command_stream(spark, _latest_first(folder), load_league(spark, fixtures.write()), f"{folder}/state")
+    assert batches == [out.count()]
+
+
 def test_replay_gives_one_outcome_per_command_and_a_clean_audit(spark):
     from courtside.operators.quality import constraint_audit
     from courtside.plans.replay import replay_request_log
