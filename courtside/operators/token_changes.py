@@ -65,23 +65,38 @@ def _first(presented: DataFrame, which: Column, name: str) -> DataFrame:
     return presented.where(which).groupBy("kind", "token_id").agg(F.min("seq").alias(name))
 
 
+def _first_claims(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("token_id").agg(F.min("seq").alias("seq")).join(claims.drop("token_id"), "seq")
+
+
 def _free_claims(claims: DataFrame, users: DataFrame) -> DataFrame:
     """The ``claims`` (token_id, user_id, value, seq) that go through: the first of
-    each token that finds its address free, or held by the same account."""
-    claims = materialize(claims.select("token_id", "user_id", "value", "seq", folded("value").alias("address")))
-    start = users.groupBy(folded("email").alias("address")).agg(F.min("id").alias("user_id")).withColumn("seq", F.lit(-1).cast("bigint"))
-    columns = ["address", "user_id", "seq"]
-    applied = claims.groupBy("token_id").agg(F.min("seq").alias("seq")).join(claims.drop("token_id"), "seq")
+    each token that finds its address free, or held by the same account.
+
+    Only addresses that more than one account holds or claims are judged in passes."""
+    claims = claims.select("token_id", "user_id", "value", "seq", folded("value").alias("address"))
+    holders = users.groupBy(folded("email").alias("address")).agg(F.min("id").alias("holder"))
+    claimers = claims.groupBy("address").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    rivals = claimers.join(holders, "address", "left").where("low != high OR holder != low OR address IS NULL")
+    rivals = materialize(rivals.select("address", "holder"))
+    marked = materialize(claims.join(rivals.select("address", F.lit(True).alias("rival")), "address", "left"))
+    contested = F.coalesce("rival", F.col("address").isNull())
+    sure = materialize(_first_claims(marked.where(~contested).drop("rival")))
+    claims = materialize(marked.where(contested).drop("rival"))
+    start = rivals.where("holder IS NOT NULL").select("address", F.col("holder").alias("user_id"), F.lit(-1).cast("bigint").alias("seq"))
+    involved = start.select("user_id").unionByName(claims.select("user_id")).distinct()
+    elsewhere = materialize(sure.select("user_id", "seq").join(involved, "user_id", "left_semi"))
+    applied = _first_claims(claims)
     while True:
-        moves = start.unionByName(applied.select(*columns))
+        moves = start.unionByName(applied.select("address", "user_id", "seq"))
         held = last_before(claims, moves.withColumn("holder", F.struct("user_id", F.col("seq").alias("since"))), "address", "seq", "holder")
         others = held.where(F.col("holder.user_id") != F.col("user_id")).select("seq", F.col("holder.user_id").alias("other"), "holder.since")
-        latest = last_before(others, moves.select(F.col("user_id").alias("other"), "seq", F.col("seq").alias("moved")), "other", "seq", "moved")
-        taken = latest.where("moved = since").select("seq")
-        free = claims.join(taken, "seq", "left_anti")
-        again = materialize(free.groupBy("token_id").agg(F.min("seq").alias("seq")).join(claims.drop("token_id"), "seq"))
+        left = elsewhere.unionByName(applied.select("user_id", "seq")).select(F.col("user_id").alias("other"), "seq", F.col("seq").alias("moved"))
+        # Who has not moved yet still holds the first address.
+        taken = last_before(others, left, "other", "seq", "moved").where("coalesce(moved, -1) = since").select("seq")
+        again = materialize(_first_claims(claims.join(taken, "seq", "left_anti")))
         if again.select("seq").exceptAll(applied.select("seq")).unionByName(applied.select("seq").exceptAll(again.select("seq"))).isEmpty():
-            return again
+            return sure.unionByName(again)
         applied = again
 
 

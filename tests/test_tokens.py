@@ -92,3 +92,23 @@ def test_redeeming_equals_one_presentation_at_a_time(spark, monkeypatch):
     for r in result.league["users"].collect():
         assert (r["email"], r["phone"], r["password_hash"]) == tuple(users[r["id"]][c] for c in ("email", "phone", "password_hash"))
     assert {(kind, r["id"]): r["status"] for kind, (table, *_) in KINDS.items() for r in result.extras[table].collect()} == statuses
+
+
+def test_only_contested_addresses_are_judged_in_passes(spark, monkeypatch):
+    """Accounts and addresses are made up for the test."""
+    from courtside.operators import token_changes
+
+    users = spark.createDataFrame([(i, f"old{i}@example.com") for i in range(50)], "id long, email string")
+    rows = [(i, i, f"new{i}@example.com", i) for i in range(10, 50)]  # nobody else wants these
+    rows += [(1, 1, "old2@example.com", 100), (2, 2, "free@example.com", 101), (3, 3, "OLD2@example.com", 102), (4, 4, "old10@example.com", 103)]
+    claims = spark.createDataFrame(rows, "token_id long, user_id long, value string, seq long")
+    judged, real = [], token_changes.last_before
+
+    def counted(asks, facts, *names):
+        judged.append(asks.count() + facts.count())
+        return real(asks, facts, *names)
+
+    monkeypatch.setattr(token_changes, "last_before", counted)
+    free = {r["seq"] for r in token_changes._free_claims(claims, users).collect()}
+    assert free == {*range(10, 50), 101, 102, 103}
+    assert max(judged) <= 12
