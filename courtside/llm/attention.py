@@ -16,6 +16,8 @@ import numpy as np
 BLOCK = 24
 WIDTH = 16
 RATE, EPOCHS, BATCH_BLOCKS = 0.01, 3, 128
+#: Tokens whose odds of every class are computed together, so that they stay in the processor's cache.
+CACHED_TOKENS = 512
 _NEVER, _MOST, _LEAST = np.float32(-1e9), np.float32(60), np.float32(1e-30)
 
 
@@ -72,19 +74,29 @@ class Attention:
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray, first: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target class.  All arrays are blocks:
         what each token looks like to the network, and its class; ``first`` marks the blocks that start a text."""
-        odds = self._odds(classes, self._attend(inputs, first)["hidden"])
-        return np.log(odds[np.arange(len(odds)), targets.ravel()] / odds.sum(axis=1)).reshape(targets.shape)
+        hidden = self._attend(inputs, first)["hidden"]
+        found = np.empty(len(hidden), np.float32)
+        for at in range(0, len(hidden), CACHED_TOKENS):
+            some = slice(at, at + CACHED_TOKENS)
+            odds = self._odds(classes.ravel()[some], hidden[some])
+            found[some] = odds[np.arange(len(odds)), targets.ravel()[some]] / odds.sum(axis=1)
+        return np.log(found).reshape(targets.shape)
 
     def _gradients(self, inputs: np.ndarray, classes: np.ndarray, first: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         p, f = self.parts, self._attend(inputs, first)
         f["weights"] /= f["total"]
         shape = f["query"].shape
-        error = self._odds(classes, f["hidden"])
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= real.reshape(-1, 1) / max(real.sum(), 1)
-        g = {"out": f["hidden"].T @ error}
-        inner = (error @ p["out"].T) * (1 - f["hidden"] ** 2)
+        share = (real.ravel() / max(real.sum(), 1)).astype(np.float32)
+        g = {"out": np.zeros_like(p["out"])}
+        inner = np.empty_like(f["hidden"])
+        for at in range(0, len(inner), CACHED_TOKENS):
+            some = slice(at, at + CACHED_TOKENS)
+            error = self._odds(classes.ravel()[some], f["hidden"][some])
+            error *= (share[some] / error.sum(axis=1))[:, None]
+            error[np.arange(len(error)), targets.ravel()[some]] -= share[some]
+            g["out"] += f["hidden"][some].T @ error
+            inner[some] = error @ p["out"].T
+        inner *= 1 - f["hidden"] ** 2
         g["mix"] = f["seen"].reshape(-1, WIDTH).T @ inner
         seen = (inner @ p["mix"].T).reshape(shape)
         weights = seen @ f["values"].transpose(0, 2, 1)
@@ -101,7 +113,8 @@ class Attention:
         for name, flow in flows.items():
             g[name] = f["flat"].T @ flow
             inner = inner + flow @ p[name].T
-        g["embed"] = np.stack([np.bincount(inputs.ravel(), column, minlength=len(p["embed"])) for column in inner.T], axis=1)
+        cells = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+        g["embed"] = np.bincount(cells.ravel(), inner.ravel(), minlength=p["embed"].size).reshape(-1, WIDTH)
         return g
 
     def train(self, groups: Iterable[tuple[np.ndarray, ...]], finished: int) -> np.ndarray:
@@ -122,9 +135,19 @@ class Attention:
                 now = rate if finished else rate * min(1, step / 50)
                 for name, slope in self._gradients(inputs[run], classes[run], start, targets[run], real[run]).items():
                     mean, square = means[name]
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope**2 - square)
-                    self.parts[name] -= (now * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+                    slope = slope.astype(np.float32)
+                    mean *= np.float32(0.9)
+                    mean += np.float32(0.1) * slope
+                    slope *= slope
+                    slope *= np.float32(0.01)
+                    square *= np.float32(0.99)
+                    square += slope
+                    size = np.sqrt(square, out=slope)
+                    size *= np.float32((1 - 0.99**step) ** -0.5)
+                    size += np.float32(1e-8)
+                    np.divide(mean, size, out=size)
+                    size *= np.float32(now / (1 - 0.9**step))
+                    self.parts[name] -= size
         return seen
 
 

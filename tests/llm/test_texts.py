@@ -229,3 +229,18 @@ def test_empty_tables(spark, tmp_path):
     tokens.write_token_blocks(none, str(tmp_path / "t"), tokenizer_file("byte_bpe_50k.json"), 2)
     assert tokens.read_token_blocks(spark, str(tmp_path / "t")).count() == 0
     assert Path(tmp_path / "t").exists()
+
+
+def test_network_does_not_depend_on_the_tokens_taken_together(monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 40, n) for n in (3, 60, 200, 25)]
+    tokens, targets, first, real = attention.in_blocks(texts)
+    base = rng.dirichlet(np.ones(8), 8)
+    found = []
+    for size in (7, 10_000):
+        monkeypatch.setattr(attention, "CACHED_TOKENS", size)
+        network = attention.Attention.new(40, base)
+        network.train([(tokens, tokens % 8, first, targets % 8, real)], 0)
+        found.append((network.values(), network.log_probabilities(tokens, tokens % 8, first, targets % 8)))
+    np.testing.assert_allclose(found[0][0], found[1][0], atol=1e-3)
+    np.testing.assert_allclose(found[0][1], found[1][1], atol=1e-3)
