@@ -7,9 +7,10 @@ the constraint is ``<column>_<kind>`` (composite uniques join their columns
 with ``_``).  Team (name, city) repeats are allowed.
 
 Row-local rules run as one pass per table that builds an array of violated
-rule names and explodes it.  Id and unique checks are grouped counts; the
-repeated id itself is the row id, so it needs no join back.  Foreign keys are
-anti-joins against the distinct parent keys.
+rule names and explodes it.  All other rules are about keys: values that one row
+owns and others may refer to.  One shuffle of all keys counts the owners of each
+value, and every value must have exactly one.  The few that don't are saved and
+joined back to the rows that hold them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.operators.commands import materialize
 from courtside.schema import (
     ADDRESS_NULLABLE,
     ENUMS,
@@ -61,6 +63,12 @@ FOREIGN: tuple[tuple[str, str, str, str], ...] = (
     ("auth_tokens", "user_id", "users", "id"),
 )
 
+# Columns whose values belong to one row each.
+OWNED: tuple[tuple[str, tuple[str, ...]], ...] = (*((t, ("id",)) for t in LEAGUE_TABLES), *UNIQUE)
+
+# Rows of the league whose keys are counted in one task; a row has up to five keys.
+ROWS_PER_TASK = 200_000
+
 # Foreign keys to the fixed code tables: role in match 1-2, licence kind 1-5.
 CODE_RANGES: tuple[tuple[str, str, int, int], ...] = (
     ("match_assignments", "role", 1, 2),
@@ -108,44 +116,39 @@ def _row_violations(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _repeated_ids(df: DataFrame, table: str) -> DataFrame:
-    return (
-        df.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .count()
-        .where(F.col("count") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit("id_pk").alias("constraint"), F.col("id").alias("row_id"))
-    )
+def _keys(df: DataFrame, table: str) -> DataFrame:
+    """Every key of every row: the columns it belongs to (their place in ``OWNED``),
+    its value, whether the row owns it or refers to it, and the rule it is under."""
 
+    def key(group: tuple[str, tuple[str, ...]], cols: tuple[str, ...], owner: bool, constraint: str) -> Column:
+        # Parts of a composite key are numbers and dates, so a space keeps them apart.
+        value = reduce(lambda a, b: F.concat(a, F.lit(" "), b), [F.col(c).cast("string") for c in cols])
+        return F.struct(
+            F.lit(OWNED.index(group)).alias("owned"), value.alias("value"), F.lit(owner).alias("owner"), F.lit(constraint).alias("constraint")
+        )
 
-def _unique(df: DataFrame, table: str, cols: tuple[str, ...]) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    keyed = df.where(present)
-    dup = keyed.groupBy(*cols).count().where(F.col("count") > 1).select(*cols)
-    return keyed.join(dup, list(cols), "left_semi").select(
-        F.lit(table).alias("table_name"), F.lit("_".join(cols) + "_unique").alias("constraint"), F.col("id").alias("row_id")
-    )
+    keys = [key((t, cols), cols, True, "id_pk" if cols == ("id",) else "_".join(cols) + "_unique") for t, cols in OWNED if t == table]
+    keys += [key((parent, (parent_col,)), (col,), False, f"{col}_fk") for t, col, parent, parent_col in FOREIGN if t == table]
+    return df.select(F.col("id").alias("row_id"), F.inline(F.array(*keys))).where(F.col("value").isNotNull())
 
 
-def _foreign(league: League, table: str, col: str, parent: str, parent_col: str) -> DataFrame:
-    keys = league[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return (
-        league[table]
-        .where(F.col(col).isNotNull())
-        .join(keys, col, "left_anti")
-        .select(F.lit(table).alias("table_name"), F.lit(f"{col}_fk").alias("constraint"), F.col("id").alias("row_id"))
-    )
+def broken_keys(league: League) -> DataFrame:
+    """(owned, value, owners) of each value that no row owns, or more than one.
+
+    The number of tasks follows the number of rows, so that the values a task
+    holds don't grow with the league."""
+    rows = reduce(DataFrame.unionAll, [league[t].select("id") for t in LEAGUE_TABLES]).count()
+    keys = reduce(DataFrame.unionAll, [_keys(league[t], t).select("owned", "value", "owner") for t in LEAGUE_TABLES])
+    owners = keys.repartition(rows // ROWS_PER_TASK + 1, "owned", "value").groupBy("owned", "value").agg(F.count_if("owner").alias("owners"))
+    return owners.where(F.col("owners") != 1)
 
 
 def constraint_audit(league: League) -> DataFrame:
-    parts = []
+    broken = materialize(broken_keys(league))
+    parts = [_row_violations(league[t], t) for t in LEAGUE_TABLES]
     for t in LEAGUE_TABLES:
-        parts.append(_row_violations(league[t], t))
-        parts.append(_repeated_ids(league[t], t))
-    for t, cols in UNIQUE:
-        parts.append(_unique(league[t], t, cols))
-    for t, col, parent, parent_col in FOREIGN:
-        parts.append(_foreign(league, t, col, parent, parent_col))
+        held = _keys(league[t], t).join(broken, ["owned", "value"]).where(F.col("owner") == (F.col("owners") > 1))
+        parts.append(held.select(F.lit(t).alias("table_name"), "constraint", "row_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

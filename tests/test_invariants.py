@@ -6,6 +6,7 @@ import pytest
 
 from courtside import jobs
 from courtside.operators import account_changes, match_changes, payout_changes, quality, referee_changes
+from courtside.schema import LEAGUE_TABLES
 from courtside.sources.league import load_league, load_requests
 from tests.conftest import data_root
 
@@ -34,6 +35,22 @@ def test_audit_stays_empty_after_settling(spark):
     assert quality.constraint_audit(after).count() == 0
 
 
+def test_audit_counts_keys_in_as_many_tasks_as_the_league_needs(spark, monkeypatch):
+    league = load_league(spark, SF)
+    wages = league["wages"].limit(1)
+    league = league.replace(wages=wages.unionAll(wages), teams=league["teams"].where("id % 2 = 0"))
+    rows = sum(league[t].count() for t in LEAGUE_TABLES)
+    found = []
+    for size in (rows + 1, rows // 20):
+        monkeypatch.setattr(quality, "ROWS_PER_TASK", size)
+        assert quality.broken_keys(league).rdd.getNumPartitions() == rows // size + 1
+        found.append({tuple(r) for r in quality.constraint_audit(league).collect()})
+    assert found[0] == found[1]
+    odd = league["matches"].where("home_team_id % 2 = 1").select("id").collect()
+    assert {i for t, c, i in found[0] if (t, c) == ("matches", "home_team_id_fk")} == {r["id"] for r in odd} != set()
+    assert {i for t, c, i in found[0] if c == "id_pk"} == {wages.first()["id"]}
+
+
 @pytest.mark.parametrize("name", ["match_details", "referee_reviews", "games_played", "access_audit"])
 def test_results_do_not_depend_on_partitioning(spark, name):
     current = spark.conf.get("spark.sql.shuffle.partitions")
