@@ -51,7 +51,7 @@ def with_sessions(league: League, log: ParsedLog) -> ParsedLog:
     )
     verdict = F.when(F.col("need").isNotNull() & F.coalesce(ended, F.lit(False)), "unauthorized").otherwise(F.col("verdict"))
     checked = v.join(logouts, "session_id", "left").join(deletions, "user_id", "left").withColumn("verdict", verdict)
-    return replace(log, verdicts=materialize(checked.select("request_id", "verdict", "user_id", "need")))
+    return replace(log, verdicts=materialize(checked.select("request_id", "route", "verdict", "user_id", "need")))
 
 
 def with_promotions(log: ParsedLog, applications: DataFrame) -> ParsedLog:
