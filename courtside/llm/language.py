@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.batches import row_slices
+
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 #: N-grams of one to three letters are told apart by a hash of this many bits.
@@ -57,7 +59,7 @@ def ranked(slots: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> n
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in row_slices(batches):
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
             counts = ngram_counts(text)
             if counts is not None:
@@ -102,7 +104,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
         places[row, profiles[lang]] = np.arange(len(profiles[lang]))
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             found, scores = [], []
             for text in batch["text"].to_pylist():
                 counts = ngram_counts(text) if langs else None

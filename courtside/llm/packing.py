@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.batches import binary_column, whole_groups
+from courtside.llm.batches import binary_column, row_slices, whole_groups
 from courtside.llm.tokens import word_encoder
 
 SEQUENCE_TOKENS = 1024
@@ -68,7 +68,7 @@ def pack_sequences(
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition)
-        for batch in batches:
+        for batch in row_slices(batches):
             ids = binary_column([encoder.encode(text) + end for text in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["bunch"], batch["doc_id"], ids], names=["bunch", "doc_id", "ids"])
 

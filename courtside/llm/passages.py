@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.llm.batches import binary_column, text_bytes, whole_groups
+from courtside.llm.batches import binary_column, row_slices, text_bytes, whole_groups
 from courtside.llm.suffixes import common_prefixes, suffix_array
 from courtside.operators.commands import materialize
 
@@ -95,7 +95,7 @@ def anchored_contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in row_slices(batches):
         ids, texts = batch["doc_id"].to_numpy(), text_bytes(batch["text"])
         ends = np.cumsum([len(t) for t in texts])
         at = 0
@@ -126,7 +126,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _context_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in row_slices(batches):
         batch = batch.filter(batch["marks"].is_valid())
         anchors, ids, places, found = [], [], [], []
         for doc_id, text, marks in zip(batch["doc_id"].to_pylist(), text_bytes(batch["text"]), batch["marks"], strict=True):
@@ -226,7 +226,7 @@ def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in row_slices(batches):
         sizes, removed, spans, kept, left = [], [], [], [], []
         as_text = batch["carried"].null_count < len(batch)
         for text, marks in zip(text_bytes(batch["text"]), batch["spans"], strict=True):

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.batches import text_bytes, whole_groups
+from courtside.llm.batches import row_slices, text_bytes, whole_groups
 from courtside.llm.components import connected_components
 from courtside.operators.commands import materialize
 
@@ -47,7 +47,7 @@ def simhash_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     64 bits are kept as a signed integer.  A null or blank text gives 0."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             prints = np.array([fingerprint(t, words) for t in text_bytes(batch["text"])], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
 

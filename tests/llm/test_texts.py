@@ -3,10 +3,13 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -79,6 +82,20 @@ def plain_fingerprint(text: str | None) -> int:
     return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64)) if hashes else 0
 
 
+def test_cutting_passages_needs_little_memory_whatever_the_batch():
+    rows = 10_000
+    texts = pa.array([f"{i} ".ljust(2_000, "x") for i in range(rows)])
+    marks = pa.array([[{"start": 500, "stop": 900}]] * rows, passages._SPANS)
+    carried = pa.array([{"lang": "en"}] * rows)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(rows)), texts, marks, carried], names=["doc_id", "text", "spans", "carried"])
+    tracemalloc.start()
+    removed = sum(pc.sum(part["n_removed"]).as_py() for part in passages._removed([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert removed == 400 * rows
+    assert most < texts.nbytes / 2
+
+
 def test_simhash_groups_equal_comparing_all_pairs(docs, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 5)
     prints = {row[0]: plain_fingerprint(row[1]) for row in corpus()}
