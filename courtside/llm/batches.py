@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.  Python workers live on after a task,
+    and both Arrow and the C library keep what was freed for themselves."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
+        trim(0)
+
+
 def row_slices(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is made of them stays small."""
     for batch in batches:
         yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+        del batch
+        return_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 100_000) -> Iterator[pa.Table]:
@@ -35,6 +46,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int =
     if held:
         table = pa.Table.from_batches(held)
         yield from _runs_of_groups(table, np.append(_group_starts(table, keys), len(table)), rows)
+        held, table = [], None
+    return_memory()
 
 
 def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:

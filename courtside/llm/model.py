@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from courtside.llm.attention import EPOCHS, Attention, in_blocks
 from courtside.llm.batches import binary_column, row_slices, text_bytes
-from courtside.llm.tokens import pack, unpack, word_encoder
+from courtside.llm.tokens import pack, task_encoder, unpack
 from courtside.operators.commands import materialize
 
 CLASSES = 128
@@ -184,13 +184,13 @@ def model_scores(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     width = end.bit_length()
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
-        for batch in row_slices(batches):
-            ids = [np.frombuffer(encoder.encode(text), "<u4") for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["learn"], pa.array([len(i) for i in ids], pa.int64()), binary_column([pack(i, width) for i in ids])],
-                names=["doc_id", "learn", "length", "ids"],
-            )
+        with task_encoder(definition) as encoder:
+            for batch in row_slices(batches):
+                ids = [np.frombuffer(encoder.encode(text), "<u4") for text in batch["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["learn"], pa.array([len(i) for i in ids], pa.int64()), binary_column([pack(i, width) for i in ids])],
+                    names=["doc_id", "learn", "length", "ids"],
+                )
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):

@@ -13,14 +13,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import binary_column, row_slices, whole_groups
-from courtside.llm.tokens import word_encoder
+from courtside.llm.tokens import task_encoder
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 4096
+#: Pieces whose ids are copied and handed on together.
+WRITTEN_PIECES = 1_000
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,31 +70,34 @@ def pack_sequences(
     groups = max(1, -(-docs.count() // group_documents))
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition)
-        for batch in row_slices(batches):
-            ids = binary_column([encoder.encode(text) + end for text in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch["bunch"], batch["doc_id"], ids], names=["bunch", "doc_id", "ids"])
+        with task_encoder(definition) as encoder:
+            for batch in row_slices(batches):
+                ids = binary_column([encoder.encode(text) + end for text in batch["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([batch["bunch"], batch["doc_id"], ids], names=["bunch", "doc_id", "ids"])
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bunch"], group_documents):
-            bunches = table["bunch"].to_numpy()
-            for bunch in np.unique(bunches):
-                rows = table.filter(pa.array(bunches == bunch))
-                texts = rows["ids"].to_pylist()
-                totals = np.array([len(t) // 4 for t in texts])
+            bunches = np.unique(table["bunch"].to_numpy(), return_index=True, return_counts=True)
+            for bunch, at, count in zip(*(b.tolist() for b in bunches), strict=True):
+                rows = table.slice(at, count)
+                doc_ids, totals = rows["doc_id"].to_numpy(), pc.binary_length(rows["ids"]).to_numpy().astype(np.int64) // 4
                 pieces = -(-totals // capacity)
-                doc = np.repeat(np.arange(len(texts)), pieces)
+                doc = np.repeat(np.arange(count), pieces)
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
                 length = np.minimum(capacity, totals[doc] - start)
                 bins, offsets = first_fit_decreasing(length, capacity)
-                cut = [texts[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc, start, length, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(rows["doc_id"].to_numpy()[doc]), pa.array(start), pa.array(length), pa.array(totals[doc]),
-                        pa.array((int(bunch) << 32) + bins), pa.array(offsets), binary_column(cut),
-                    ],
-                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-                )
+                for some in range(0, len(doc), WRITTEN_PIECES):
+                    part = slice(some, some + WRITTEN_PIECES)
+                    first, last = int(doc[part][0]), int(doc[part][-1])
+                    texts = rows["ids"].slice(first, last - first + 1).to_pylist()
+                    cut = [texts[d - first][4 * s : 4 * (s + n)] for d, s, n in zip(doc[part], start[part], length[part], strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(doc_ids[doc[part]]), pa.array(start[part]), pa.array(length[part]), pa.array(totals[doc[part]]),
+                            pa.array((bunch << 32) + bins[part]), pa.array(offsets[part]), binary_column(cut),
+                        ],
+                        names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+                    )
 
     return (
         docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long").alias("bunch"), F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm.batches import binary_column
+from courtside.llm.batches import binary_column, return_memory
 
 #: A block ends with the document in which it reaches this many ids.
 BLOCK_IDS = 1 << 16
@@ -80,12 +81,16 @@ class WordEncoder(dict):
             found = np.array(ids, dtype="<u4").tobytes()
         self._size += WORD_BYTES + 4 * len(chunk) + len(found)
         if self._size > KNOWN_BYTES:
-            self.clear()
-            self._size = 0
+            self.forget()
         else:
             self[chunk] = found
         return found
 
+    def forget(self) -> None:
+        """Drop all remembered words."""
+        self.clear()
+        self._size = 0
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
         if not text:
@@ -104,6 +109,18 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(Tokenizer.from_str(definition))
 
 
+@contextmanager
+def task_encoder(definition: str) -> Iterator[WordEncoder]:
+    """The process's encoder for one task.  The words it remembers go with the
+    task, so that the next one, which may do other work, has their memory."""
+    encoder = word_encoder(definition)
+    try:
+        yield encoder
+    finally:
+        encoder.forget()
+        return_memory()
+
+
 def id_width(definition: str, *more_ids: int) -> int:
     """Bits that the largest id of the vocabulary, or of ``more_ids``, needs."""
     return max(Tokenizer.from_str(definition).get_vocab_size() - 1, *more_ids, 1).bit_length()
@@ -146,7 +163,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = word_encoder(definition), TaskContext.get().partitionId()
+        shard = TaskContext.get().partitionId()
         doc_ids: list[int] = []
         texts: list[bytes] = []
         start = held = 0
@@ -162,14 +179,15 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                 names=["shard", "first", "width", "doc_ids", "lengths", "packed"],
             )
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                doc_ids.append(doc_id)
-                texts.append(encoder.encode(text) + end)
-                held += len(texts[-1]) // 4
-                if held >= BLOCK_IDS:
-                    yield block()
-                    start, held, doc_ids, texts = start + held, 0, [], []
+        with task_encoder(definition) as encoder:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                    doc_ids.append(doc_id)
+                    texts.append(encoder.encode(text) + end)
+                    held += len(texts[-1]) // 4
+                    if held >= BLOCK_IDS:
+                        yield block()
+                        start, held, doc_ids, texts = start + held, 0, [], []
         if texts:
             yield block()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm import attention, decontaminate, language, model, packing, passages, simhash, tokens, toxicity
+from courtside.llm.batches import row_slices
 from courtside.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, score string, ids string"
@@ -143,6 +144,33 @@ def test_words_without_end_don_t_fill_the_encoder(monkeypatch):
         assert sum(4 * len(k) + len(v) for k, v in encoder.items()) <= 50_000
 
 
+def test_memory_of_a_batch_goes_back_to_the_system():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    rows = row_slices([pa.record_batch({"text": ["a"]})])
+    next(rows)
+    made = [np.ones(5_000) for _ in range(3_000)]  # 120 MB in small pieces
+    del made[:-1]
+    before = resident()
+    assert not list(rows)
+    assert before - resident() > 80_000_000
+
+
+def test_workers_don_t_keep_the_words_of_a_task(docs):
+    """Packing leaves no words behind in the Python workers that later steps use."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    assert packing.pack_sequences(docs, file).count()
+    definition = Path(file).read_text(encoding="utf-8")
+
+    def kept(batches):
+        for batch in batches:
+            yield pa.record_batch({"words": [len(tokens.word_encoder(definition))] * len(batch)})
+
+    found = docs.sparkSession.range(0, 16, 1, 16).mapInArrow(kept, "words long").collect()
+    assert {row["words"] for row in found} == {0}
+
+
 @pytest.mark.parametrize("width", [1, 5, 8, 16, 17, 31])
 def test_packed_ids_can_be_read_anywhere(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 101).astype(np.uint32)
